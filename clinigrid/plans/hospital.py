@@ -129,19 +129,19 @@ def hospital_patient_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_hospital_resources(mapped: DataFrame, out: str) -> None:
     """Write accepted resources as JSON lines, one folder per type, and rejects with their reason."""
     staged = f"{out}/_mapped"
-    mapped.write.mode("overwrite").partitionBy("resource_type").parquet(staged)
+    mapped.write.partitionBy("resource_type").parquet(staged)
     rows = mapped.sparkSession.read.parquet(staged)
     accepted = rows.filter(F.col("reject_reason").isNull())
     for resource_type in schemas.RESOURCE_TYPES:
         (
             accepted.filter(F.col("resource_type") == resource_type)
             .select("resource")
-            .write.mode("overwrite")
+            .write
             .text(f"{out}/{resource_type}")
         )
     rows.filter(F.col("reject_reason").isNotNull()).select(
         "resource_type", "id", F.col("reject_reason").alias("reason")
-    ).write.mode("overwrite").json(f"{out}/rejects")
+    ).write.json(f"{out}/rejects")
 
 
 def extract_hospital_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,3 +160,18 @@ def extract_hospital_resources(spark: SparkSession, tables_dir: str) -> DataFram
         )
         written = part if written is None else written.unionByName(part)
     return written
+
+
+def scan_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient row with the declared schema, columns bound by name."""
+    return read_patients(spark, tables_dir)
+
+
+def scan_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit row with the declared schema, columns bound by name."""
+    return read_visits(spark, tables_dir)
+
+
+def scan_labs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lab result row with the declared schema, columns bound by name."""
+    return read_labs(spark, tables_dir)

@@ -92,7 +92,7 @@ def index_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "patient-index")
     docs, rejects = records.render_patient_records(stored_patients(spark, tables_dir))
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects.write.parquet(f"{out}/rejects")
     return vector_table.build_vector_table(docs, vector_table.HashingEncoder(), f"{out}/vectors")
 
 

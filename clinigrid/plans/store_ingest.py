@@ -22,18 +22,27 @@ def stage_receipts(
     spark: SparkSession, submissions: DataFrame, store: str, staging: str,
     key: tuple[str, ...] = schemas.KEY_ID,
 ) -> DataFrame:
-    """Compute weighted receipts against the store and write them to ``staging``; return them read back."""
+    """Compute weighted receipts against the store and write them to ``staging``; return them read back.
+
+    The rejected rows are also written to ``staging/quarantine``.
+    """
     stored = read_store(spark, store).select("resource_type", "id", "tenant_id")
     weighted = ingest.weighted_receipts(submissions, stored, key)
-    weighted.write.mode("overwrite").parquet(f"{staging}/receipts")
-    return spark.read.parquet(f"{staging}/receipts")
+    weighted.write.parquet(f"{staging}/receipts")
+    staged = spark.read.parquet(f"{staging}/receipts")
+    rejected = staged.filter(~F.col("status").isin(ingest.INSERTED, ingest.DUPLICATE, ingest.TENANT_COLLISION))
+    rejected.select(
+        "seq", "resource_type", "tenant_id", F.col("status").alias("reason"),
+        F.col("resource").alias("payload"), "n",
+    ).write.parquet(f"{staging}/quarantine")
+    return staged
 
 
 def apply_receipts(
-    spark: SparkSession, staged: DataFrame, store: str, quarantine: str | None,
+    spark: SparkSession, staged: DataFrame, store: str,
     key: tuple[str, ...] = schemas.KEY_ID, guard: bool = False,
 ) -> None:
-    """Append the staged inserts to the store and the staged rejects to ``quarantine``.
+    """Append the staged inserts to the store.
 
     With ``guard`` set (a replay of a run that may have appended already),
     inserts whose key is already stored are skipped.
@@ -43,21 +52,19 @@ def apply_receipts(
         held = read_store(spark, store).select(*ingest.store_key(key))
         inserts = inserts.join(held, ingest.store_key(key), "left_anti")
     write_resources(inserts, store)
-    if quarantine is not None:
-        rejected = staged.filter(~F.col("status").isin(ingest.INSERTED, ingest.DUPLICATE, ingest.TENANT_COLLISION))
-        rejected.select(
-            "seq", "resource_type", "tenant_id", F.col("status").alias("reason"),
-            F.col("resource").alias("payload"), "n",
-        ).write.mode("overwrite").parquet(quarantine)
 
 
 def ingest_into_store(
     spark: SparkSession, submissions: DataFrame, store: str, staging: str,
     key: tuple[str, ...] = schemas.KEY_ID,
 ) -> DataFrame:
-    """Stage, then apply; returns the weighted receipts of this run."""
+    """Stage, then apply; returns the weighted receipts of this run.
+
+    ``staging`` must be a new folder: it receives the receipts and, in
+    ``quarantine``, the rejected rows with their reason and payload.
+    """
     staged = stage_receipts(spark, submissions, store, staging, key)
-    apply_receipts(spark, staged, store, f"{staging}/quarantine", key)
+    apply_receipts(spark, staged, store, key)
     return staged
 
 
