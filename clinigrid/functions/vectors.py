@@ -43,21 +43,38 @@ def token_bucket(token: Column, dim: int = HASH_DIM) -> Column:
     return F.pmod(F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint"), F.lit(dim))
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once.
+
+    Higher-order functions re-evaluate an outer expression for every element
+    they visit; binding it as a lambda variable through a one-element array
+    computes it once per row.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def bucket_counts(text: Column, dim: int = HASH_DIM) -> Column:
     """Count vector of the text's token buckets (feature hashing), as doubles; NULL for NULL text."""
     buckets = F.transform(hash_tokens(text), lambda t: token_bucket(t, dim))
     return F.when(
         text.isNotNull(),
-        F.transform(
-            F.sequence(F.lit(0), F.lit(dim - 1)),
-            lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"),
+        let(
+            buckets,
+            lambda bs: F.transform(
+                F.sequence(F.lit(0), F.lit(dim - 1)),
+                lambda i: F.size(F.filter(bs, lambda b: b == i)).cast("double"),
+            ),
         ),
     )
 
 
 def normalise(counts: Column) -> Column:
     """Divide by the Euclidean norm, as floats; a zero vector stays zero."""
-    norm = l2_norm(counts)
-    return F.when(
-        norm > 0, F.transform(counts, lambda x: (x / norm).cast("float"))
-    ).otherwise(F.transform(counts, lambda x: x.cast("float")))
+    return let(
+        counts,
+        lambda c: let(
+            l2_norm(c),
+            lambda norm: F.when(norm > 0, F.transform(c, lambda x: (x / norm).cast("float")))
+            .otherwise(F.transform(c, lambda x: x.cast("float"))),
+        ),
+    )

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clinigrid.functions.text import DEFAULT_INSTRUCTIONS, FALLBACK_ANSWER, prompt_text
 
@@ -70,7 +71,7 @@ def generate_answers(prompts: DataFrame, generator_factory: Callable[[], Callabl
     takes a list of prompts and the token limit and returns one text each.
     """
     cache: dict[str, Callable] = {}
-    schema = prompts.schema.add("answer", "string")
+    schema = StructType([*prompts.schema.fields, StructField("answer", StringType())])
     position = prompts.columns.index(prompt)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

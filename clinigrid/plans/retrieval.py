@@ -72,10 +72,10 @@ def document_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_patient_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every record block to a text folder; returns ``(tenant_id, id, block)``.
 
-    Records whose name cannot be read are left out.
+    Records that cannot be rendered (a name that cannot be read, or a
+    resource that is not a JSON object) are left out.
     """
-    fields = records.patient_fields(stored_patients(spark, tables_dir))
-    docs = records.patient_text(fields.filter(F.col("reject_reason").isNull() | (F.col("reject_reason") != records.BAD_NAME)))
+    docs, _ = records.render_patient_records(stored_patients(spark, tables_dir))
     blocks = docs.select("tenant_id", "id", export_block(F.col("text")).alias("block"))
     out = run_folder(spark, "patient-text")
     staged = f"{out}/blocks"
