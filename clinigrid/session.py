@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace(spark: SparkSession) -> str:
@@ -31,3 +31,22 @@ def workspace(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the workspace for one run of a job."""
     return f"{workspace(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Number of tasks the cluster runs at once (its total executor cores)."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over every core before CPU-heavy per-row work.
+
+    A large table already arrives in more partitions than there are cores
+    and is returned as it is; a small one (a single file is a single split)
+    is dealt round-robin over ``parallelism`` partitions, a shuffle of few
+    rows that lets every core take part.
+    """
+    cores = parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
