@@ -160,3 +160,26 @@ def assign_serial_ids(df: DataFrame, order_by: list[str], start: int = 1, column
         .withColumn(column, (local + F.col("_offset") + F.lit(start)).cast("bigint"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def duplicate_registrations(patients: DataFrame, key: str = "patient_id",
+                            person: tuple[str, ...] = ("full_name", "gender", "date_of_birth")) -> DataFrame:
+    """``(patient_id, person_id, registrations)`` for people registered under more than one key.
+
+    A person is the exact ``person`` values (text compared byte for byte); rows
+    with any of them NULL identify no one and are left out.  ``person_id`` is
+    the smallest key of the person.  One aggregation per person (partial on
+    the map side), joined back to its rows; no pair of rows is ever formed,
+    so a very common person stays linear.
+    """
+    known = patients.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in person]))
+    people = (
+        known.groupBy(*person)
+        .agg(F.min(key).alias("person_id"), F.count(F.lit(1)).alias("registrations"))
+        .filter(F.col("registrations") > 1)
+    )
+    return known.join(people, list(person), "inner").select(
+        F.col(key).cast("bigint").alias("patient_id"),
+        F.col("person_id").cast("bigint").alias("person_id"),
+        F.col("registrations").cast("bigint").alias("registrations"),
+    )

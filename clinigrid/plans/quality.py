@@ -75,6 +75,11 @@ def hospital_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(parts)
 
 
+def duplicate_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients registered again under another key, each with the smallest key of its person."""
+    return quality.duplicate_registrations(read_patients(spark, tables_dir))
+
+
 def assign_serial_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serial ids for questions in load order ``(asked_at, question_id)``."""
     qs = read_table(spark, tables_dir, "questions").select("question_id", "asked_at")

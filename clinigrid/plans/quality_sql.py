@@ -92,3 +92,17 @@ FROM source_columns
 WHERE table_schema = 'public'
 GROUP BY table_name
 """
+
+DUPLICATE_REGISTRATIONS_SQL = """
+WITH known AS (
+    SELECT * FROM patients WHERE full_name IS NOT NULL AND gender IS NOT NULL AND date_of_birth IS NOT NULL
+),
+people AS (
+    SELECT full_name, gender, date_of_birth, min(patient_id) AS person_id, count(*) AS registrations
+    FROM known GROUP BY full_name, gender, date_of_birth HAVING count(*) > 1
+)
+SELECT CAST(k.patient_id AS BIGINT) AS patient_id, CAST(p.person_id AS BIGINT) AS person_id,
+       CAST(p.registrations AS BIGINT) AS registrations
+FROM known k JOIN people p
+  ON k.full_name = p.full_name AND k.gender = p.gender AND k.date_of_birth = p.date_of_birth
+"""

@@ -187,14 +187,22 @@ def generate_answers(spark: SparkSession, tables_dir: str, generator_factory=ans
 
 
 def retrieve_for_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hashing-encoder retrieval from question text to stored patient records, all tenants."""
+    """Hashing-encoder retrieval from question text to stored patient records, all tenants.
+
+    Both sides are embedded once and persisted below a new run folder (the
+    documents as a vector table), and the search runs over what was
+    written: the search reads each side more than once, and re-reading
+    written vectors is far cheaper than rendering and embedding again.
+    """
     encoder = vector_table.HashingEncoder()
-    docs = vector_table.embed_texts(render_patient_records(spark, tables_dir), "text", encoder).withColumn(
-        "encoder_id", F.lit(encoder.encoder_id)
-    )
-    qs = vector_table.embed_texts(
-        questions(spark, tables_dir).filter(F.col("question").isNotNull()), "question", encoder
-    ).withColumn("encoder_id", F.lit(encoder.encoder_id))
+    out = run_folder(spark, "question-retrieval")
+    docs = vector_table.build_vector_table(render_patient_records(spark, tables_dir), encoder, f"{out}/documents")
+    asked = vector_table.embed_texts(
+        questions(spark, tables_dir).filter(F.col("question").isNotNull()).select("question_id", "question"),
+        "question", encoder,
+    ).select("question_id", "embedding", F.lit(encoder.encoder_id).alias("encoder_id"))
+    asked.write.parquet(f"{out}/questions")
+    qs = spark.read.parquet(f"{out}/questions")
     return neighbours.similarity_join(qs, docs, K).drop("text")
 
 

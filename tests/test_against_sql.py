@@ -44,6 +44,7 @@ CASES = {
     "check_primary_keys": (quality.check_primary_keys, quality_sql.KEY_VIOLATIONS_SQL, ()),
     "check_foreign_keys": (quality.check_foreign_keys, quality_sql.ORPHAN_REFERENCES_SQL, ()),
     "hospital_quality_report": (quality.hospital_quality_report, quality_sql.QUALITY_REPORT_SQL, ()),
+    "duplicate_registrations": (quality.duplicate_registrations, quality_sql.DUPLICATE_REGISTRATIONS_SQL, ()),
     "assign_serial_ids": (quality.assign_serial_ids, quality_sql.SERIAL_IDS_SQL, ()),
     "schema_by_table": (quality.schema_by_table, quality_sql.SCHEMA_BY_TABLE_SQL, ()),
     "patient_fields": (retrieval.patient_fields, retrieval_sql.PATIENT_FIELDS_SQL, ()),
