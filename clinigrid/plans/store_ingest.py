@@ -24,10 +24,15 @@ def stage_receipts(
 ) -> DataFrame:
     """Compute weighted receipts against the store and write them to ``staging``; return them read back.
 
-    The rejected rows are also written to ``staging/quarantine``.
+    The submissions are written first (``staging/submissions``): the receipt
+    plan reads them in three places (winners, holders, rejects), and reading
+    a written table is cheaper than validating or mapping every row three
+    times.  The rejected rows are also written to ``staging/quarantine``.
     """
+    submissions.write.parquet(f"{staging}/submissions")
+    written = spark.read.parquet(f"{staging}/submissions")
     stored = read_store(spark, store).select("resource_type", "id", "tenant_id")
-    weighted = ingest.weighted_receipts(submissions, stored, key)
+    weighted = ingest.weighted_receipts(written, stored, key)
     weighted.write.parquet(f"{staging}/receipts")
     staged = spark.read.parquet(f"{staging}/receipts")
     rejected = staged.filter(~F.col("status").isin(ingest.INSERTED, ingest.DUPLICATE, ingest.TENANT_COLLISION))
