@@ -38,15 +38,27 @@ def parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+# Below this estimated size per core, adaptive execution packs a table into
+# fewer partitions than there are cores (it coalesces by bytes, not by CPU cost).
+SPREAD_BELOW_BYTES_PER_CORE = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``, computed from the plan without running it."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` split over every core before CPU-heavy per-row work.
 
-    A large table already arrives in more partitions than there are cores
-    and is returned as it is; a small one (a single file is a single split)
-    is dealt round-robin over ``parallelism`` partitions, a shuffle of few
-    rows that lets every core take part.
+    A table estimated at ``SPREAD_BELOW_BYTES_PER_CORE`` per core or more
+    already fills the cores and is returned as it is; a smaller one (a single
+    small file is a single split, and a small shuffle is coalesced into a few
+    partitions) is dealt round-robin over every core, a shuffle of few rows
+    that lets every core take part.
     """
     cores = parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() >= cores:
+    if cores == 1 or estimated_bytes(df) >= cores * SPREAD_BELOW_BYTES_PER_CORE:
         return df
     return df.repartition(cores)
