@@ -40,8 +40,11 @@ def write_resources(envelopes: DataFrame, store: str, resource_type: str | None
         "id", "tenant_id", "resource",
         F.col("tenant_id").alias("tenant"),
     )
+    # Rebalance groups the rows by partition directory, so an append writes few
+    # files per tenant, while adaptive execution still splits a hot tenant.
     (
-        routed.write.mode("append")
+        routed.hint("rebalance", "resource_type", "tenant")
+        .write.mode("append")
         .partitionBy("resource_type", "tenant")
         .parquet(store.rstrip("/"))
     )
