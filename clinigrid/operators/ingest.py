@@ -192,3 +192,26 @@ def tenant_collisions(weighted: DataFrame) -> DataFrame:
 def store_after(stored: DataFrame, weighted: DataFrame) -> DataFrame:
     """The store after the batch, without writing it: stored rows plus the inserted ones."""
     return stored.select("resource_type", "id", "tenant_id", "resource").unionByName(inserts_of(weighted))
+
+
+def tenant_store_summary(store_rows: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Per ``(resource_type, tenant_id)``: resources held, and the batch's accepted rows by outcome.
+
+    Columns ``held, inserted, duplicate, tenant_collision``.  Both inputs are
+    reduced to one narrow row per stored resource or receipt and summed in
+    one aggregation (partial on the map side), so a hot tenant is combined
+    before the shuffle.  A NULL tenant is a group of its own.
+    """
+    zero = F.lit(0).cast("bigint")
+    held = store_rows.select(
+        "resource_type", "tenant_id", F.lit(1).cast("bigint").alias("held"),
+        zero.alias(INSERTED), zero.alias(DUPLICATE), zero.alias(TENANT_COLLISION),
+    )
+    outcomes = weighted.filter(F.col("status").isin(INSERTED, DUPLICATE, TENANT_COLLISION)).select(
+        "resource_type", "tenant_id", zero.alias("held"),
+        *[F.when(F.col("status") == s, F.col("n")).otherwise(zero).cast("bigint").alias(s)
+          for s in (INSERTED, DUPLICATE, TENANT_COLLISION)],
+    )
+    return held.unionByName(outcomes).groupBy("resource_type", "tenant_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("held", INSERTED, DUPLICATE, TENANT_COLLISION)]
+    )

@@ -164,6 +164,27 @@ FROM receipts WHERE status = 'tenant_collision'
 GROUP BY resource_type, id
 """
 
+TENANT_STORE_SUMMARY_SQL = _receipts(_ID) + """,
+store_after AS (
+    SELECT resource_type, id, tenant_id FROM stored_resources
+    UNION ALL
+    SELECT resource_type, id, tenant_id FROM receipts WHERE status = 'inserted'
+)
+SELECT resource_type, tenant_id,
+       CAST(sum(held) AS BIGINT) AS held,
+       CAST(sum(inserted) AS BIGINT) AS inserted,
+       CAST(sum(duplicate) AS BIGINT) AS duplicate,
+       CAST(sum(tenant_collision) AS BIGINT) AS tenant_collision
+FROM (
+    SELECT resource_type, tenant_id, 1 AS held, 0 AS inserted, 0 AS duplicate, 0 AS tenant_collision FROM store_after
+    UNION ALL
+    SELECT resource_type, tenant_id, 0, CAST(status = 'inserted' AS INTEGER), CAST(status = 'duplicate' AS INTEGER),
+           CAST(status = 'tenant_collision' AS INTEGER)
+    FROM receipts WHERE status IN ('inserted', 'duplicate', 'tenant_collision')
+)
+GROUP BY resource_type, tenant_id
+"""
+
 STORED_ENVELOPES_SQL = "SELECT resource_type, id, tenant_id, resource FROM stored_resources"
 
 STORED_PATIENTS_SQL = "SELECT id, tenant_id, resource FROM stored_resources WHERE resource_type = 'patient'"
