@@ -185,3 +185,91 @@ def test_patient_fields_tell_absent_from_null(spark):
     df = spark.createDataFrame([(str(i), "t", p) for i, (p, _) in enumerate(cases)], "id string, tenant_id string, resource string")
     got = {r.id: (r.name, r.gender, r.birth_date, r.reject_reason) for r in records.patient_fields(df).collect()}
     assert got == {str(i): want for i, (_, want) in enumerate(cases)}
+
+
+def _brute_force_reason(payload: str):
+    """Python statement of the payload rules: (id, reason)."""
+    import json
+
+    def no_repeats(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    try:
+        value = json.loads(payload, object_pairs_hook=no_repeats)
+    except ValueError:
+        return None, "malformed_json"
+    if not isinstance(value, dict):
+        return None, "not_object"
+    if "id" not in value:
+        return None, "missing_id"
+    ident = value["id"]
+    if isinstance(ident, bool) or not isinstance(ident, (str, int)):
+        return None, "bad_id"
+    return str(ident), None
+
+
+def test_payload_checks_equal_brute_force(spark):
+    import json
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(max_size=6))
+    values = st.recursive(scalars, lambda inner: st.one_of(
+        st.lists(inner, max_size=3), st.dictionaries(st.sampled_from(["id", "a", "b"]), inner, max_size=3)), max_leaves=6)
+
+    def render(obj, repeat):
+        text = json.dumps(obj, separators=(",", ":"), ensure_ascii=False)
+        if repeat and isinstance(obj, dict) and obj:
+            key = next(iter(obj))
+            text = text[:-1] + "," + json.dumps(key) + ":0}"
+        return text
+
+    payload_texts = st.one_of(
+        st.tuples(st.dictionaries(st.sampled_from(["id", "name", "x"]), values, max_size=3), st.booleans()).map(
+            lambda t: render(*t)),
+        values.map(lambda v: render(v, False)),
+        st.text(max_size=8),
+    )
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(payload_texts, min_size=20, max_size=60))
+    def check(batch):
+        df = spark.createDataFrame(list(enumerate(batch)), "seq long, payload string")
+        got = {r.seq: (r.id, r.reason) for r in payloads.validate_payloads(df).collect()}
+        assert got == {i: _brute_force_reason(p) for i, p in enumerate(batch)}
+
+    check()
+
+
+def test_model_encoder_equals_direct_call(spark, small):
+    import numpy as np
+
+    out = retrieval.embed_texts_model(spark, small).filter(F.col("kind") == "question")
+    texts = {str(r.question_id): r.question for r in retrieval.questions(spark, small).collect()}
+    encode = retrieval.trigram_encoder()()
+    for row in out.collect():
+        if texts[row.key] is None:
+            assert row.embedding is None
+            continue
+        want = encode(np.array([texts[row.key]], dtype=object))[0]
+        assert np.allclose(np.asarray(row.embedding, dtype=np.float64), want, atol=1e-6)
+
+
+def test_answers_are_first_context_line_or_fallback(spark, small):
+    rows = retrieval.answer_questions(spark, small).collect()
+    assert len(rows) == retrieval.question_vectors(spark, small).count()
+    for r in rows:
+        assert r.answer == (r.context.split("\n", 1)[0] if r.context else "Not available in hospital data")
+        assert "\nContext:\n" + r.context + "\n\nQuestion:\n" in r.prompt
+
+
+def test_load_returns_rows_built_by_the_encoder(spark, medium):
+    path = f"{_folder()}/vectors"
+    same = retrieval.record_vectors(spark, medium).filter(F.col("encoder_id") == retrieval.TEXT_ENCODER_ID)
+    same.write.parquet(path)
+    loaded = vector_table.load_vector_table(spark, path, retrieval.TEXT_ENCODER_ID)
+    assert loaded.count() == same.count()
