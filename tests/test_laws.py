@@ -197,8 +197,11 @@ def _brute_force_reason(payload: str):
             raise ValueError("repeated key")
         return dict(pairs)
 
+    def not_json(name):
+        raise ValueError(f"{name} is not JSON")
+
     try:
-        value = json.loads(payload, object_pairs_hook=no_repeats)
+        value = json.loads(payload, object_pairs_hook=no_repeats, parse_constant=not_json)
     except ValueError:
         return None, "malformed_json"
     if not isinstance(value, dict):
