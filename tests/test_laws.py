@@ -276,3 +276,11 @@ def test_load_returns_rows_built_by_the_encoder(spark, medium):
     same.write.parquet(path)
     loaded = vector_table.load_vector_table(spark, path, retrieval.TEXT_ENCODER_ID)
     assert loaded.count() == same.count()
+
+
+def test_approximate_join_answers_every_question_in_full(spark, medium):
+    q, v = retrieval.question_vectors(spark, medium), retrieval.record_vectors(spark, medium)
+    exact = neighbours.similarity_join(q, v, 2).groupBy("question_id").count()
+    # One table of many bits leaves most buckets nearly empty, so the exact pass must fill in.
+    sparse = neighbours.approx_similarity_join(q, v, 2, tables=1, bits=12).groupBy("question_id").count()
+    assert _sorted(sparse) == _sorted(exact)
