@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clinigrid.session import workspace
+from clinigrid.session import run_folder
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -134,21 +134,22 @@ def assign_serial_ids(df: DataFrame, order_by: list[str], start: int = 1, column
     """Add ``column``: ``start``, ``start + 1``, ... in ``order_by`` order, with no gap or repeat.
 
     The rows are range-partitioned on the order, sorted within each range
-    and written once to the session's checkpoint folder, which fixes every
-    row's range and position even if a task is retried.  Each range's row
+    and written once below the session's shared work folder, which fixes
+    every row's range and position even if a task is retried.  Each range's row
     count then gives its offset (a running sum over one row per range, a
     bounded table that is broadcast), so no range is gathered in one task.
     ``order_by`` must be unique across rows for the result to be unique.
     """
     spark = df.sparkSession
-    workspace(spark)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
+    folder = run_folder(spark, "serial-ids")
+    (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(folder)
     )
+    ordered = spark.read.parquet(folder)
     part = F.shiftright(F.col("_pos"), 33)
     local = F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

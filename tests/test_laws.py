@@ -107,8 +107,9 @@ def test_search_equals_join_for_one_question(spark, medium):
 
 
 def test_approximate_join_recall(spark, medium):
+    q, v = retrieval.question_vectors(spark, medium), retrieval.record_vectors(spark, medium)
     exact = retrieval.similarity_join(spark, medium)
-    approx = retrieval.approx_similarity_join(spark, medium)
+    approx = neighbours.approx_similarity_join(q, v, 2)
     bound = exact.groupBy("question_id").agg(F.max("distance").alias("bound"), F.count(F.lit(1)).alias("want"))
     hits = approx.join(bound, "question_id").groupBy("question_id", "want").agg(
         F.count(F.when(F.col("distance") <= F.col("bound") + 1e-9, True)).alias("hit"))
@@ -278,9 +279,18 @@ def test_load_returns_rows_built_by_the_encoder(spark, medium):
     assert loaded.count() == same.count()
 
 
+def test_approximate_join_is_exact_within_the_pair_budget(spark, medium):
+    q, v = retrieval.question_vectors(spark, medium), retrieval.record_vectors(spark, medium)
+    assert _sorted(neighbours.approx_similarity_join(q, v, 2)) == _sorted(neighbours.similarity_join(q, v, 2))
+
+
 def test_approximate_join_answers_every_question_in_full(spark, medium):
     q, v = retrieval.question_vectors(spark, medium), retrieval.record_vectors(spark, medium)
     exact = neighbours.similarity_join(q, v, 2).groupBy("question_id").count()
     # One table of many bits leaves most buckets nearly empty, so the exact pass must fill in.
-    sparse = neighbours.approx_similarity_join(q, v, 2, tables=1, bits=12).groupBy("question_id").count()
-    assert _sorted(sparse) == _sorted(exact)
+    hashed = neighbours.approx_similarity_join(q, v, 2, tables=1, bits=12, exact_pair_budget=0)
+    assert _sorted(hashed.groupBy("question_id").count()) == _sorted(exact)
+    # Every returned pair carries its exact distance.
+    pairs = hashed.join(q.select("question_id", F.col("embedding").alias("qe")), "question_id").join(
+        v.select("tenant_id", "id", F.col("embedding").alias("de")).dropDuplicates(["tenant_id", "id"]), ["tenant_id", "id"])
+    assert pairs.filter(F.col("distance") != V.rounded_distance(F.col("qe"), F.col("de"))).count() == 0
