@@ -294,3 +294,30 @@ def test_approximate_join_answers_every_question_in_full(spark, medium):
     pairs = hashed.join(q.select("question_id", F.col("embedding").alias("qe")), "question_id").join(
         v.select("tenant_id", "id", F.col("embedding").alias("de")).dropDuplicates(["tenant_id", "id"]), ["tenant_id", "id"])
     assert pairs.filter(F.col("distance") != V.rounded_distance(F.col("qe"), F.col("de"))).count() == 0
+
+
+def test_replayed_micro_batch_lands_once(spark, small, monkeypatch):
+    from clinigrid.streaming import ingest as stream_ingest
+
+    run = _folder()
+    store, log = f"{run}/store", f"{run}/log"
+    seed_store(spark, arrivals.read_stored_resources(spark, small), store)
+    batch = arrivals.read_arrivals(spark, small)
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("executor lost after the commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stream_ingest, "apply_receipts", crash)
+        with pytest.raises(RuntimeError):
+            stream_ingest.ingest_micro_batch(batch, 0, store, log)
+    assert read_store(spark, store).count() == arrivals.read_stored_resources(spark, small).count()
+    stream_ingest.ingest_micro_batch(batch, 0, store, log)
+    once = _sorted(read_store(spark, store))
+    stream_ingest.ingest_micro_batch(batch, 0, store, log)
+    assert _sorted(read_store(spark, store)) == once == _sorted(arrivals.ingest_arrivals(spark, small))
+
+
+def test_unwritten_store_reads_empty(spark):
+    empty = read_store(spark, f"{_folder()}/never-written", "patient", "h-0001")
+    assert empty.count() == 0 and empty.columns == ["resource_type", "id", "tenant_id", "resource"]
