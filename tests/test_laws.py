@@ -321,3 +321,41 @@ def test_replayed_micro_batch_lands_once(spark, small, monkeypatch):
 def test_unwritten_store_reads_empty(spark):
     empty = read_store(spark, f"{_folder()}/never-written", "patient", "h-0001")
     assert empty.count() == 0 and empty.columns == ["resource_type", "id", "tenant_id", "resource"]
+
+
+def _sequential_receipts(rows, stored):
+    """Brute-force statement of first write wins: arrivals applied one at a time in seq order."""
+    holders = {(t, i): tenant for t, i, tenant in stored}
+    out = []
+    for seq, route, tenant, payload in sorted(rows, key=lambda r: r[0]):
+        ident, reason = _brute_force_reason(payload)
+        if route not in ("patient", "encounter", "observation"):
+            ident, reason = None, "unknown_type"
+        if reason is not None:
+            out.append((seq, route, tenant, None, reason))
+        elif (route, ident) not in holders:
+            holders[(route, ident)] = tenant
+            out.append((seq, route, tenant, ident, "inserted"))
+        else:
+            status = "duplicate" if holders[(route, ident)] == tenant else "tenant_collision"
+            out.append((seq, route, tenant, ident, status))
+    return out
+
+
+def test_hot_key_receipts_equal_sequential_ingest(spark):
+    import json
+    from collections import Counter
+
+    # Arrivals made up for the test: a third of them resend one patient id from three hospitals.
+    rows = [(i + 1, "patient", f"h-{i % 3}", json.dumps({"id": "hot", "n": i})) for i in range(100)]
+    rows += [(101 + i, ["patient", "encounter", "Patient"][i % 3], f"h-{i % 4}", json.dumps({"id": i % 50}))
+             for i in range(200)]
+    rows += [(301, "patient", "h-9", '{"id":"x"'), (302, "observation", "h-9", "[1]"),
+             (303, "encounter", "h-9", '{"id":"1","id":"2"}'), (304, "patient", "h-9 ", '{"id":7}'),
+             rows[150], rows[0]]
+    stored = [("patient", "7", "h-1"), ("encounter", "3", "h-3")]
+    arrivals_df = spark.createDataFrame(rows, "seq long, resource_type string, tenant_id string, payload string")
+    stored_df = spark.createDataFrame(stored, "resource_type string, id string, tenant_id string")
+    weighted = ingest.weighted_receipts(ingest.arrival_submissions(arrivals_df), stored_df)
+    got = Counter(tuple(r) for r in ingest.expand_receipts(weighted).collect())
+    assert got == Counter(_sequential_receipts(rows, stored))
