@@ -61,7 +61,7 @@ def sync_hospital(
     ``duplicate`` (same tenant) or ``tenant_collision``.  A rerun inserts nothing.
     """
     submissions = hospital_submissions(mapped_hospital(patients, visits, labs), tenant)
-    return ingest_into_store(spark, submissions, store, staging, key)
+    return ingest_into_store(spark, submissions, store, staging, key, tenants=[tenant])
 
 
 def _sync_run(spark: SparkSession, tables_dir: str, key: tuple[str, ...]) -> DataFrame:

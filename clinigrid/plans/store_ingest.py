@@ -10,6 +10,8 @@ store as it then is, so rows that already landed are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from clinigrid.sources.store import read_store, write_resources
 
 def stage_receipts(
     spark: SparkSession, submissions: DataFrame, store: str, staging: str,
-    key: tuple[str, ...] = schemas.KEY_ID,
+    key: tuple[str, ...] = schemas.KEY_ID, tenants: Sequence[str] | None = None,
 ) -> DataFrame:
     """Compute weighted receipts against the store and write them to ``staging``; return them read back.
 
@@ -28,10 +30,15 @@ def stage_receipts(
     plan reads them in three places (winners, holders, rejects), and reading
     a written table is cheaper than validating or mapping every row three
     times.  The rejected rows are also written to ``staging/quarantine``.
+
+    With the tenant-scoped key and ``tenants`` given (every tenant that
+    submits), no other tenant's stored key can match, so only those tenants'
+    directories of the store are read.
     """
     submissions.write.parquet(f"{staging}/submissions")
     written = spark.read.parquet(f"{staging}/submissions")
-    stored = read_store(spark, store).select("resource_type", "id", "tenant_id")
+    scope = tenants if key == schemas.KEY_TENANT_ID else None
+    stored = read_store(spark, store, tenant=scope).select("resource_type", "id", "tenant_id")
     weighted = ingest.weighted_receipts(written, stored, key)
     weighted.write.parquet(f"{staging}/receipts")
     staged = spark.read.parquet(f"{staging}/receipts")
@@ -61,14 +68,14 @@ def apply_receipts(
 
 def ingest_into_store(
     spark: SparkSession, submissions: DataFrame, store: str, staging: str,
-    key: tuple[str, ...] = schemas.KEY_ID,
+    key: tuple[str, ...] = schemas.KEY_ID, tenants: Sequence[str] | None = None,
 ) -> DataFrame:
     """Stage, then apply; returns the weighted receipts of this run.
 
     ``staging`` must be a new folder: it receives the receipts and, in
     ``quarantine``, the rejected rows with their reason and payload.
     """
-    staged = stage_receipts(spark, submissions, store, staging, key)
+    staged = stage_receipts(spark, submissions, store, staging, key, tenants)
     apply_receipts(spark, staged, store, key)
     return staged
 

@@ -13,6 +13,8 @@ is the ingest plan's job (anti-join of arriving keys against stored ones).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +57,13 @@ def _empty(spark: SparkSession) -> DataFrame:
 
 
 def read_store(
-    spark: SparkSession, store: str, resource_type: str | None = None, tenant: str | None = None
+    spark: SparkSession, store: str, resource_type: str | None = None,
+    tenant: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """Stored resources ``(resource_type, id, tenant_id, resource)``, optionally of one type and tenant.
 
-    A store, or a type, not yet written reads as empty rather than failing.
+    ``tenant`` is one tenant or a list of them; only their directories are
+    read.  A store, or a type, not yet written reads as empty rather than failing.
     """
     base = store.rstrip("/")
     path = base if resource_type is None else type_path(base, resource_type)
@@ -72,8 +76,12 @@ def read_store(
     if tenant is not None:
         # The directory filter prunes partitions; the exact filter keeps the
         # text comparison exact (an empty tenant has no partition value).
-        pruning = F.col("tenant").isNull() if tenant == "" else F.col("tenant") == F.lit(tenant)
-        df = df.filter(pruning & (F.col("tenant_id") == F.lit(tenant)))
+        wanted = [tenant] if isinstance(tenant, str) else list(tenant)
+        named = [t for t in wanted if t != ""]
+        pruning = F.col("tenant").isin(*named) if named else F.lit(False)
+        if "" in wanted:
+            pruning = pruning | F.col("tenant").isNull()
+        df = df.filter(pruning & F.col("tenant_id").isin(*wanted))
     return df.select(*RESOURCE_COLUMNS)
 
 

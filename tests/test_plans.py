@@ -56,3 +56,13 @@ def test_first_write_wins_aggregates_partially(spark, tables):
     winners = arrivals.first_write_wins(spark, tables)
     plan = _plan(winners.filter(F.col("id").isNotNull()))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
+
+
+def test_reading_some_tenants_prunes_and_keeps_their_rows(spark, tables):
+    folder = store.loaded_store(spark, tables)
+    everything = read_store(spark, folder)
+    wanted = ["h-0003", "007", ""]
+    some = read_store(spark, folder, tenant=wanted)
+    assert "PartitionFilters: [" in _plan(some) and "tenant" in _plan(some).split("PartitionFilters: [", 1)[1][:200]
+    assert sorted(tuple(r) for r in some.collect()) == sorted(
+        tuple(r) for r in everything.filter(F.col("tenant_id").isin(*wanted)).collect())
