@@ -215,3 +215,28 @@ def tenant_store_summary(store_rows: DataFrame, weighted: DataFrame) -> DataFram
     return held.unionByName(outcomes).groupBy("resource_type", "tenant_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("held", INSERTED, DUPLICATE, TENANT_COLLISION)]
     )
+
+
+def ignored_updates(submissions: DataFrame, weighted: DataFrame, store_rows: DataFrame,
+                    key: tuple[str, ...] = schemas.KEY_ID) -> DataFrame:
+    """Resent resources whose body differs from the one the store keeps: ``(seq, resource_type, tenant_id, id)``.
+
+    First write wins, so a hospital's changed body for a key it already holds
+    gets a ``duplicate`` receipt and is never stored.  These are the
+    duplicate submissions whose text differs, byte for byte, from the held
+    resource; one row per submitted row (repeated copies each count).  The
+    held resource comes from an equi-join on the store key, which adaptive
+    skew handling can split for a hot key.
+    """
+    k = store_key(key)
+    dup = weighted.filter(F.col("status") == DUPLICATE).select("seq", "resource_type", "tenant_id", "id", "n")
+    bodies = submissions.filter(F.col("reason").isNull()).select(
+        "seq", "resource_type", "tenant_id", "id", F.col("resource").alias("sent"))
+    held = store_rows.select(*k, F.col("resource").alias("held"))
+    changed = (
+        dup.join(bodies, ["seq", "resource_type", "tenant_id", "id"])
+        .join(held, k)
+        .filter(~F.col("sent").eqNullSafe(F.col("held")))
+    )
+    return expand_receipts(changed.withColumn("status", F.lit(DUPLICATE))).select(
+        "seq", "resource_type", "tenant_id", "id")

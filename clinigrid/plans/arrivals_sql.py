@@ -185,6 +185,31 @@ FROM (
 GROUP BY resource_type, tenant_id
 """
 
+IGNORED_UPDATES_SQL = _receipts(_ID) + """,
+winners AS (
+    SELECT resource_type, id_text AS id, payload AS resource
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY resource_type, id_text ORDER BY seq) AS pick
+        FROM checked WHERE reason IS NULL
+    ) WHERE pick = 1
+),
+held AS (
+    SELECT resource_type, id, resource FROM stored_resources
+    UNION ALL
+    SELECT w.resource_type, w.id, w.resource FROM winners w
+    WHERE NOT EXISTS (SELECT 1 FROM stored_resources s WHERE s.resource_type = w.resource_type AND s.id = w.id)
+),
+sent AS (
+    SELECT seq, resource_type, tenant_id, payload, id_text AS id, reason FROM checked
+)
+SELECT r.seq, r.resource_type, r.tenant_id, r.id
+FROM receipts r
+JOIN (SELECT DISTINCT seq, resource_type, tenant_id, id, payload FROM sent WHERE reason IS NULL) b
+  ON b.seq = r.seq AND b.resource_type = r.resource_type AND b.tenant_id = r.tenant_id AND b.id = r.id
+JOIN held h ON h.resource_type = r.resource_type AND h.id = r.id
+WHERE r.status = 'duplicate' AND b.payload IS DISTINCT FROM h.resource
+"""
+
 STORED_ENVELOPES_SQL = "SELECT resource_type, id, tenant_id, resource FROM stored_resources"
 
 STORED_PATIENTS_SQL = "SELECT id, tenant_id, resource FROM stored_resources WHERE resource_type = 'patient'"

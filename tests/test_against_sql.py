@@ -38,6 +38,7 @@ CASES = {
         arrivals.ingest_receipts_tenant_scoped, arrivals_sql.ARRIVAL_RECEIPTS_TENANT_SCOPED_SQL, ()),
     "receipt_counts": (arrivals.receipt_counts, arrivals_sql.ARRIVAL_RECEIPT_COUNTS_SQL, ()),
     "tenant_store_summary": (arrivals.tenant_store_summary, arrivals_sql.TENANT_STORE_SUMMARY_SQL, ()),
+    "ignored_updates": (arrivals.ignored_updates, arrivals_sql.IGNORED_UPDATES_SQL, ()),
     "tenant_collisions": (arrivals.tenant_collisions, arrivals_sql.TENANT_COLLISIONS_SQL, ()),
     "write_resources": (store.write_resources, arrivals_sql.STORED_ENVELOPES_SQL, ()),
     "scan_resources": (store.scan_resources, arrivals_sql.STORED_PATIENTS_SQL, ()),
