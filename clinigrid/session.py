@@ -34,8 +34,15 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Number of tasks the cluster runs at once (its total executor cores)."""
-    return max(1, spark.sparkContext.defaultParallelism)
+    """Number of tasks the cluster runs at once (its total executor cores).
+
+    A session without a SparkContext (Spark Connect) falls back to the
+    shuffle partition count.
+    """
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 # Below this estimated size per core, adaptive execution packs a table into
@@ -44,8 +51,15 @@ SPREAD_BELOW_BYTES_PER_CORE = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``, computed from the plan without running it."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """The optimizer's size estimate of ``df``, computed from the plan without running it.
+
+    Where the plan cannot be inspected (Spark Connect) the size counts as
+    unknown and large, so nothing is spread.
+    """
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return 2**63 - 1
     return size if isinstance(size, int) else int(size.toString())
 
 
