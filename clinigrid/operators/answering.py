@@ -84,3 +84,28 @@ def generate_answers(prompts: DataFrame, generator_factory: Callable[[], Callabl
             yield batch
 
     return prompts.mapInPandas(run, schema)
+
+
+def answer_questions(questions: DataFrame, vectors: DataFrame, encoder,
+                     generator_factory: Callable[[], Callable[[list[str], int], list[str]]],
+                     k: int = 2, max_length: int = MAX_LENGTH, by: str | None = None) -> DataFrame:
+    """Answer question texts end to end: ``(question_id, question, context, prompt, answer)``.
+
+    ``questions`` holds ``question_id`` and ``question`` (and ``by`` when
+    given); ``vectors`` is a vector table built by the same ``encoder``.  The
+    questions are embedded, matched to their ``k`` nearest vectors, given a
+    context and a grounded prompt, and answered by the generator, all as one
+    lazy plan.  A question without text gets an empty context.
+    """
+    from clinigrid.operators import neighbours, vector_table
+
+    extra = [by] if by else []
+    asked = vector_table.embed_texts(
+        questions.select("question_id", "question", *extra), "question", encoder
+    ).withColumn("encoder_id", F.lit(encoder.encoder_id))
+    hits = neighbours.similarity_join(asked.filter(F.col("embedding").isNotNull()), vectors, k, by=by)
+    prompts = build_prompts(assemble_context(asked, hits), questions)
+    return generate_answers(
+        prompts.join(questions.select("question_id", "question"), "question_id", "left"),
+        generator_factory, max_length,
+    ).select("question_id", "question", "context", "prompt", "answer")

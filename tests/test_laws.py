@@ -359,3 +359,20 @@ def test_hot_key_receipts_equal_sequential_ingest(spark):
     weighted = ingest.weighted_receipts(ingest.arrival_submissions(arrivals_df), stored_df)
     got = Counter(tuple(r) for r in ingest.expand_receipts(weighted).collect())
     assert got == Counter(_sequential_receipts(rows, stored))
+
+
+def test_end_to_end_answers_use_the_hashed_records(spark, small):
+    from clinigrid.operators import answering
+
+    path = f"{_folder()}/vectors"
+    encoder = vector_table.HashingEncoder()
+    vectors = vector_table.build_vector_table(retrieval.render_patient_records(spark, small), encoder, path)
+    questions = retrieval.questions(spark, small)
+    answered = answering.answer_questions(questions, vectors, encoder, answering.extractive_generator)
+    rows = answered.collect()
+    assert len(rows) == questions.count()
+    hits = retrieval.retrieve_for_questions(spark, small).filter(F.col("rank") == 1)
+    texts = {(r.tenant_id, r.id): r.text for r in vectors.collect()}
+    first = {r.question_id: texts[(r.tenant_id, r.id)].split("\n", 1)[0] for r in hits.collect()}
+    for r in rows:
+        assert r.answer == first.get(r.question_id, "Not available in hospital data")
