@@ -41,7 +41,7 @@ def type_failures(df: DataFrame, lengths: dict[str, int], integers=(), dates=())
     types = dict(df.dtypes)
     for name in integers:
         if types[name] == "string":
-            checks.append((name, NOT_INT, F.col(name).isNotNull() & F.try_to_number(F.col(name), F.lit("9" * 19)).isNull()))
+            checks.append((name, NOT_INT, F.col(name).isNotNull() & F.col(name).try_cast("bigint").isNull()))
     for name in dates:
         if types[name] == "string":
             checks.append((name, NOT_DATE, F.col(name).isNotNull() & F.try_to_date(F.col(name), "yyyy-MM-dd").isNull()))
@@ -59,7 +59,7 @@ def check_column_types(df: DataFrame, table: str, key: str, lengths: dict[str, i
     """``(table_name, key_value, column_name, reason)`` per failing value of ``df``; one projection."""
     return df.select(
         F.lit(table).alias("table_name"),
-        F.col(key).cast("bigint").alias("key_value"),
+        F.col(key).try_cast("bigint").alias("key_value"),
         F.explode(type_failures(df, lengths, integers, dates)).alias("f"),
     ).select("table_name", "key_value", "f.column_name", "f.reason")
 
@@ -70,7 +70,7 @@ def check_primary_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     One aggregation on the key; its partial step collapses a hot key before the shuffle.
     """
     return (
-        df.groupBy(F.col(key).cast("bigint").alias("key_value"))
+        df.groupBy(F.col(key).try_cast("bigint").alias("key_value"))
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("key_value").isNull() | (F.col("n") > 1))
         .select(
@@ -93,8 +93,8 @@ def check_foreign_keys(child: DataFrame, parent: DataFrame, child_table: str, ch
     missing = refs.join(parent.select(F.col(parent_key).alias(on)), on, "left_anti")
     return child.join(missing, on, "left_semi").select(
         F.lit(child_table).alias("child_table"),
-        F.col(child_key).cast("bigint").alias("child_key"),
-        F.col(on).cast("bigint").alias("patient_id"),
+        F.col(child_key).try_cast("bigint").alias("child_key"),
+        F.col(on).try_cast("bigint").alias("patient_id"),
     )
 
 

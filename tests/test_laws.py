@@ -376,3 +376,25 @@ def test_end_to_end_answers_use_the_hashed_records(spark, small):
     first = {r.question_id: texts[(r.tenant_id, r.id)].split("\n", 1)[0] for r in hits.collect()}
     for r in rows:
         assert r.answer == first.get(r.question_id, "Not available in hospital data")
+
+
+def test_text_typed_extract_reports_every_broken_rule(spark):
+    # Rows made up for the test: a patients extract that arrived as text.
+    rows = [
+        ("1", "Ann Lee", "female", "1990-01-02"),
+        ("2x", "Bo", "male", "1990-13-01"),
+        ("3", "N" * 101, "unspecified!", None),
+        (None, None, None, "not a date"),
+        ("4", "Ĳsbrand Ünal" * 9, "F", "2001-02-29"),
+    ]
+    df = spark.createDataFrame(rows, "patient_id string, full_name string, gender string, date_of_birth string")
+    found = quality.check_column_types(
+        df, "patients", "patient_id", {"full_name": 100, "gender": 10}, ("patient_id",), ("date_of_birth",))
+    from collections import Counter
+
+    got = Counter((r.key_value, r.column_name, r.reason) for r in found.collect())
+    assert got == Counter([
+        (None, "patient_id", "not_int"), (None, "date_of_birth", "not_date"),
+        (3, "full_name", "too_long"), (3, "gender", "too_long"),
+        (None, "date_of_birth", "not_date"), (4, "full_name", "too_long"), (4, "date_of_birth", "not_date"),
+    ])
