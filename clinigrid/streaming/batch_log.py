@@ -59,20 +59,33 @@ def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
     ).coalesce(1).write.mode("append").parquet(commits_path(root))
 
 
-def committed_attempts(spark: SparkSession, root: str) -> list[str]:
-    """The committed attempt of every batch (the first commit of a batch wins).
-
-    One row per micro-batch, so the list is as long as the stream's batch count.
-    """
-    first = _commits(spark, root).groupBy("batch_id").agg(
-        F.min(F.struct("committed_at", "attempt")).alias("c")
+def first_commits(spark: SparkSession, root: str) -> DataFrame:
+    """``(attempt)``: the committed attempt of every batch (the first commit of a batch wins)."""
+    return (
+        _commits(spark, root).groupBy("batch_id")
+        .agg(F.min(F.struct("committed_at", "attempt")).alias("c"))
+        .select(F.col("c.attempt").alias("attempt"))
     )
-    return [r["attempt"] for r in first.select("c.attempt").collect()]
 
 
 def read_committed(spark: SparkSession, root: str, schema: str, leaf: str = "") -> DataFrame:
-    """Union of the committed outputs, one attempt per batch; empty when nothing committed."""
-    paths = [attempt_folder(root, a) + (f"/{leaf}" if leaf else "") for a in committed_attempts(spark, root)]
-    if not paths:
+    """Union of the committed outputs, one attempt per batch; empty when nothing committed.
+
+    Every attempt folder is read through one glob, each row takes its
+    attempt from its file's path, and a semi-join with the commit log keeps
+    the committed ones, so no list of attempts passes through the driver
+    however long the stream has run.
+    """
+    pattern = f"{root.rstrip('/')}/batches/*" + (f"/{leaf}" if leaf else "")
+    try:
+        outputs = spark.read.schema(schema).parquet(pattern)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    attempt = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/([^/]+)/", 1)
+    return (
+        outputs.withColumn("_attempt", attempt)
+        .join(first_commits(spark, root).withColumnRenamed("attempt", "_attempt"), "_attempt", "left_semi")
+        .drop("_attempt")
+    )

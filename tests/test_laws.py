@@ -316,6 +316,12 @@ def test_replayed_micro_batch_lands_once(spark, small, monkeypatch):
     once = _sorted(read_store(spark, store))
     stream_ingest.ingest_micro_batch(batch, 0, store, log)
     assert _sorted(read_store(spark, store)) == once == _sorted(arrivals.ingest_arrivals(spark, small))
+    quarantine = stream_ingest.batch_log.read_committed(
+        spark, log, "seq bigint, resource_type string, tenant_id string, reason string, payload string, n bigint",
+        "quarantine")
+    receipts = arrivals.ingest_receipts(spark, small)
+    rejected = receipts.filter(~F.col("status").isin(ingest.INSERTED, ingest.DUPLICATE, ingest.TENANT_COLLISION))
+    assert quarantine.agg(F.sum("n")).first()[0] == rejected.count()
 
 
 def test_unwritten_store_reads_empty(spark):
