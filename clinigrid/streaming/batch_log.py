@@ -1,8 +1,9 @@
 """Exactly-once output for ``foreachBatch`` sinks.
 
 Spark may run a micro-batch again after a failure.  Each attempt writes to
-a new folder, and a one-row commit record ``(batch_id, attempt)`` is
-appended to ``<root>/_commits`` only after that write has finished.  A
+a new folder, and a one-row commit record ``(attempt, committed_at)`` is
+appended to ``<root>/_commits/batch_id=<id>`` only after that write has
+finished.  A
 replayed batch that finds its commit reuses the committed output, and
 readers see exactly one committed attempt per batch, so a retry replaces a
 half-written attempt without anything being deleted.
@@ -16,7 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMITS_DDL = "batch_id bigint, attempt string, committed_at timestamp"
+COMMITS_DDL = "attempt string, committed_at timestamp, batch_id bigint"
+BATCH_COMMITS_DDL = "attempt string, committed_at timestamp"
 
 
 def commits_path(root: str) -> str:
@@ -33,30 +35,41 @@ def attempt_folder(root: str, attempt: str) -> str:
     return f"{root.rstrip('/')}/batches/{attempt}"
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame:
-    """The commit log; a log not yet written reads as empty."""
+def _read_or_empty(spark: SparkSession, schema: str, path: str, base: str | None = None) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
     try:
-        return spark.read.schema(COMMITS_DDL).parquet(commits_path(root))
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], COMMITS_DDL)
+        return spark.createDataFrame([], schema)
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """The whole commit log, one folder per batch; a log not yet written reads as empty."""
+    return _read_or_empty(spark, COMMITS_DDL, commits_path(root), commits_path(root))
 
 
 def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The committed attempt of ``batch_id``, or None when the batch has not committed."""
+    """The committed attempt of ``batch_id``, or None when the batch has not committed.
+
+    Only this batch's folder of the log is read, so the check costs the same
+    however many batches the stream has run.
+    """
     rows = (
-        _commits(spark, root).filter(F.col("batch_id") == batch_id)
+        _read_or_empty(spark, BATCH_COMMITS_DDL, f"{commits_path(root)}/batch_id={batch_id}")
         .orderBy("committed_at", "attempt").select("attempt").limit(1).collect()
     )
     return rows[0]["attempt"] if rows else None
 
 
 def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
-    """Record ``attempt`` as the output of ``batch_id``."""
-    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").select(
-        "batch_id", "attempt", F.current_timestamp().alias("committed_at")
-    ).coalesce(1).write.mode("append").parquet(commits_path(root))
+    """Record ``attempt`` as the output of ``batch_id``, in the batch's own folder of the log."""
+    spark.createDataFrame([(attempt,)], "attempt string").select(
+        "attempt", F.current_timestamp().alias("committed_at")
+    ).coalesce(1).write.mode("append").parquet(f"{commits_path(root)}/batch_id={batch_id}")
 
 
 def first_commits(spark: SparkSession, root: str) -> DataFrame:
