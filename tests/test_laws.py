@@ -404,3 +404,49 @@ def test_text_typed_extract_reports_every_broken_rule(spark):
         (3, "full_name", "too_long"), (3, "gender", "too_long"),
         (None, "date_of_birth", "not_date"), (4, "full_name", "too_long"), (4, "date_of_birth", "not_date"),
     ])
+
+
+def test_blocked_join_equals_brute_force_with_a_hot_tenant(spark):
+    import numpy as np
+
+    # Vectors made up for the test; tenant "hot" holds a third of the documents.
+    rng = np.random.default_rng(3)
+    dim = 8
+    docs = []
+    for i in range(90):
+        tenant = "hot" if i % 3 == 0 else f"t{i % 4}"
+        docs.append((tenant, f"d{i}", [float(x) for x in rng.standard_normal(dim).astype(np.float32)], "e"))
+    docs.append(("hot", "tie", list(docs[0][2]), "e"))          # same vector as d0 under another id
+    docs.append(docs[3])                                        # an exact repeat of a row
+    docs.append(("hot", "zero", [0.0] * dim, "e"))
+    docs.append(("hot", "short", [1.0] * (dim - 1), "e"))       # wrong length: never a candidate
+    docs.append(("hot", "none", None, "e"))
+    docs.append(("hot", "other", [0.5] * dim, "f"))             # another encoder
+    questions = [(j, ["hot", "t1", "t2", "nobody"][j % 4], [float(x) for x in rng.standard_normal(dim).astype(np.float32)], "e")
+                 for j in range(12)]
+    d = spark.createDataFrame(docs, "tenant_id string, id string, embedding array<float>, encoder_id string")
+    q = spark.createDataFrame(questions, "question_id long, tenant_id string, embedding array<float>, encoder_id string")
+
+    def brute(by_tenant):
+        out = []
+        for qid, tenant, qv, enc in questions:
+            cands = []
+            for t, i, dv, e in docs:
+                if e != enc or dv is None or len(dv) != len(qv) or (by_tenant and t != tenant):
+                    continue
+                total = 0.0
+                for a, b in zip(qv, dv):
+                    total += (float(np.float32(a)) - float(np.float32(b))) ** 2
+                cands.append((round(total, 6), t, i))
+            for rank, (dist, t, i) in enumerate(sorted(cands)[:2], start=1):
+                out.append((qid, rank, t, i, dist))
+        return sorted(out)
+
+    for by in (None, "tenant_id"):
+        hits = neighbours.nearest_in_cells(
+            q.withColumn("_by", F.col("tenant_id")) if by else q,
+            d.withColumn("_by", F.col("tenant_id")) if by else d,
+            ["encoder_id", "_by"] if by else ["encoder_id"], 2, None, question_block=2, document_block=5)
+        got = sorted((r.question_id, r.rank, r.tenant_id, r.id, round(r.distance, 6))
+                     for r in neighbours.rank_hits(hits, 2).collect())
+        assert got == brute(by is not None)
