@@ -93,4 +93,4 @@ def schema_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``{column, type}`` list per table of the source's public schema."""
-    return catalog.schema_by_table(schema_columns(spark, tables_dir))
+    return catalog.schema_by_table(catalog.columns_of(read_table(spark, tables_dir, "source_columns"), SOURCE_SCHEMA))

@@ -37,13 +37,16 @@ def catalog_from_frames(spark: SparkSession, tables: dict[str, DataFrame], schem
     )
 
 
+def columns_of(catalog: DataFrame, schema: str = "public") -> DataFrame:
+    """``(table_name, column_name, data_type, ordinal)`` of one schema, in no particular order."""
+    return catalog.filter(F.col("table_schema") == F.lit(schema)).select(
+        "table_name", "column_name", "data_type", F.col("ordinal_position").cast("int").alias("ordinal")
+    )
+
+
 def schema_columns(catalog: DataFrame, schema: str = "public") -> DataFrame:
     """``(table_name, column_name, data_type, ordinal)`` of one schema, sorted by table and ordinal."""
-    return (
-        catalog.filter(F.col("table_schema") == F.lit(schema))
-        .select("table_name", "column_name", "data_type", F.col("ordinal_position").cast("int").alias("ordinal"))
-        .orderBy("table_name", "ordinal")
-    )
+    return columns_of(catalog, schema).orderBy("table_name", "ordinal")
 
 
 def schema_by_table(columns: DataFrame) -> DataFrame:
