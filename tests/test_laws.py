@@ -450,3 +450,16 @@ def test_blocked_join_equals_brute_force_with_a_hot_tenant(spark):
         got = sorted((r.question_id, r.rank, r.tenant_id, r.id, round(r.distance, 6))
                      for r in neighbours.rank_hits(hits, 2).collect())
         assert got == brute(by is not None)
+
+
+def test_store_keeps_awkward_tenant_ids_exactly(spark):
+    from clinigrid.sources.store import write_resources
+
+    # Envelopes made up for the test, with tenant ids that are awkward as directory names.
+    tenants = ["007", "0070", "h-0001", "H-0001", "h-0001 ", "", "a/b", "ζ-ward", "x=y"]
+    rows = [("patient", str(i), t, '{"id":"%d"}' % i) for i, t in enumerate(tenants)]
+    folder = f"{_folder()}/store"
+    write_resources(spark.createDataFrame(rows, "resource_type string, id string, tenant_id string, resource string"), folder)
+    assert _sorted(read_store(spark, folder)) == sorted(rows)
+    for i, t in enumerate(tenants):
+        assert [tuple(r) for r in read_store(spark, folder, "patient", t).collect()] == [rows[i]]
