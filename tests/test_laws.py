@@ -463,3 +463,20 @@ def test_store_keeps_awkward_tenant_ids_exactly(spark):
     assert _sorted(read_store(spark, folder)) == sorted(rows)
     for i, t in enumerate(tenants):
         assert [tuple(r) for r in read_store(spark, folder, "patient", t).collect()] == [rows[i]]
+
+
+def test_sync_quarantines_patients_without_gender(spark):
+    # Hospital rows made up for the test, two of them without gender.
+    patients = spark.createDataFrame(
+        [(1, "Ann Lee", "F", None), (2, None, None, None), (3, "Bo", " Male", None), (4, "Cy", None, None)],
+        "patient_id long, full_name string, gender string, date_of_birth date")
+    visits = spark.createDataFrame([], "visit_id long, patient_id long, visit_date date, doctor_name string, diagnosis string")
+    labs = spark.createDataFrame([], "lab_id long, patient_id long, test_name string, test_result string, test_date date")
+    run = _folder()
+    receipts = hospital.sync_hospital(spark, patients, visits, labs, f"{run}/store", f"{run}/staging")
+    assert {(r.id, r.status) for r in receipts.collect()} == {
+        ("1", "inserted"), ("2", "null_gender"), ("3", "inserted"), ("4", "null_gender")}
+    quarantine = spark.read.parquet(f"{run}/staging/quarantine")
+    assert sorted((r.seq, r.reason) for r in quarantine.collect()) == [(2, "null_gender"), (4, "null_gender")]
+    stored = read_store(spark, f"{run}/store")
+    assert sorted(r.id for r in stored.collect()) == ["1", "3"]
