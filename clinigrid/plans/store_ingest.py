@@ -20,6 +20,23 @@ from clinigrid.operators import ingest
 from clinigrid.sources.store import read_store, write_resources
 
 
+# Most distinct tenants of one batch whose names are taken to the driver to
+# prune the store read; a batch with more reads every tenant's directories.
+PRUNE_TENANTS_UP_TO = 1000
+
+
+def submitting_tenants(submissions: DataFrame) -> list[str] | None:
+    """The distinct non-null tenants of ``submissions``, or None when there are too many to list.
+
+    At most ``PRUNE_TENANTS_UP_TO + 1`` names ever reach the driver.
+    """
+    found = [
+        r[0] for r in submissions.filter(F.col("tenant_id").isNotNull())
+        .select("tenant_id").distinct().limit(PRUNE_TENANTS_UP_TO + 1).collect()
+    ]
+    return found if len(found) <= PRUNE_TENANTS_UP_TO else None
+
+
 def stage_receipts(
     spark: SparkSession, submissions: DataFrame, store: str, staging: str,
     key: tuple[str, ...] = schemas.KEY_ID, tenants: Sequence[str] | None = None,
@@ -31,13 +48,16 @@ def stage_receipts(
     a written table is cheaper than validating or mapping every row three
     times.  The rejected rows are also written to ``staging/quarantine``.
 
-    With the tenant-scoped key and ``tenants`` given (every tenant that
-    submits), no other tenant's stored key can match, so only those tenants'
-    directories of the store are read.
+    With the tenant-scoped key no other tenant's stored key can match, so
+    only the submitting tenants' directories of the store are read: those in
+    ``tenants`` when given, else the batch's own, when there are at most
+    ``PRUNE_TENANTS_UP_TO`` of them.
     """
     submissions.write.parquet(f"{staging}/submissions")
     written = spark.read.parquet(f"{staging}/submissions")
-    scope = tenants if key == schemas.KEY_TENANT_ID else None
+    scope = None
+    if key == schemas.KEY_TENANT_ID:
+        scope = list(tenants) if tenants is not None else submitting_tenants(written)
     stored = read_store(spark, store, tenant=scope).select("resource_type", "id", "tenant_id")
     weighted = ingest.weighted_receipts(written, stored, key)
     weighted.write.parquet(f"{staging}/receipts")
