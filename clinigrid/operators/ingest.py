@@ -238,5 +238,7 @@ def ignored_updates(submissions: DataFrame, weighted: DataFrame, store_rows: Dat
         .join(held, k)
         .filter(~F.col("sent").eqNullSafe(F.col("held")))
     )
-    return expand_receipts(changed.withColumn("status", F.lit(DUPLICATE))).select(
-        "seq", "resource_type", "tenant_id", "id")
+    return changed.select(
+        "seq", "resource_type", "tenant_id", "id",
+        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
+    ).drop("_copy")
