@@ -159,12 +159,32 @@ def weighted_receipts(
     return accepted_out.unionByName(rejected_out)
 
 
+# Copies generated per step when a weighted row is expanded back into rows.
+REPEAT_CHUNK = 1024
+
+
+def repeat_rows(df: DataFrame, count: str = "n") -> DataFrame:
+    """Each row of ``df`` repeated ``count`` times (the column is dropped).
+
+    Two explodes, over chunks of ``REPEAT_CHUNK`` copies and then over the
+    copies of a chunk, keep every generated array small even when one row
+    stands for billions of identical submissions.
+    """
+    n = F.col(count).cast("bigint")
+    chunk = F.lit(REPEAT_CHUNK).cast("bigint")
+    chunks = df.filter(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk)))
+    )
+    return (
+        chunks.withColumn("_copy", F.explode(F.sequence(
+            F.lit(1).cast("bigint"), F.least(chunk, n - F.col("_chunk") * chunk))))
+        .drop("_chunk", "_copy", count)
+    )
+
+
 def expand_receipts(weighted: DataFrame) -> DataFrame:
     """One receipt row per submitted row: ``seq, resource_type, tenant_id, id, status``."""
-    return weighted.select(
-        "seq", "resource_type", "tenant_id", "id", "status",
-        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    return repeat_rows(weighted.select("seq", "resource_type", "tenant_id", "id", "status", "n"))
 
 
 def inserts_of(weighted: DataFrame) -> DataFrame:
@@ -238,7 +258,4 @@ def ignored_updates(submissions: DataFrame, weighted: DataFrame, store_rows: Dat
         .join(held, k)
         .filter(~F.col("sent").eqNullSafe(F.col("held")))
     )
-    return changed.select(
-        "seq", "resource_type", "tenant_id", "id",
-        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    return repeat_rows(changed.select("seq", "resource_type", "tenant_id", "id", "n"))

@@ -480,3 +480,9 @@ def test_sync_quarantines_patients_without_gender(spark):
     assert sorted((r.seq, r.reason) for r in quarantine.collect()) == [(2, "null_gender"), (4, "null_gender")]
     stored = read_store(spark, f"{run}/store")
     assert sorted(r.id for r in stored.collect()) == ["1", "3"]
+
+
+def test_repeat_rows_counts_exactly(spark):
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1023), ("d", 1024), ("e", 1025), ("f", 5000)], "k string, n long")
+    got = {r.k: r.c for r in ingest.repeat_rows(df).groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert got == {"b": 1, "c": 1023, "d": 1024, "e": 1025, "f": 5000}
