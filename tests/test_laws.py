@@ -486,3 +486,12 @@ def test_repeat_rows_counts_exactly(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1023), ("d", 1024), ("e", 1025), ("f", 5000)], "k string, n long")
     got = {r.k: r.c for r in ingest.repeat_rows(df).groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert got == {"b": 1, "c": 1023, "d": 1024, "e": 1025, "f": 5000}
+
+
+def test_heavily_repeated_record_costs_k_rows(spark):
+    # Vectors made up for the test: one record row repeated 5,000 times among a few others.
+    docs = [("t", "many", [1.0, 0.0], "e")] * 5000 + [("t", "a", [0.0, 1.0], "e"), ("t", "b", [0.6, 0.8], "e")]
+    d = spark.createDataFrame(docs, "tenant_id string, id string, embedding array<float>, encoder_id string")
+    q = spark.createDataFrame([(1, [1.0, 0.0], "e"), (2, [0.0, 1.0], "e")], "question_id long, embedding array<float>, encoder_id string")
+    got = sorted((r.question_id, r.rank, r.id, r.distance) for r in neighbours.similarity_join(q, d, 2, payload=None).collect())
+    assert got == [(1, 1, "many", 0.0), (1, 2, "many", 0.0), (2, 1, "a", 0.0), (2, 2, "b", 0.4)]
