@@ -39,6 +39,8 @@ from clinigrid.llm.staging import join_small_or_shuffled, stage
 WORDS = 5
 #: Least similarity, in hundredths.
 PERCENT = 75
+#: In a column with at most this many rows, unresolved pairs are listed at once; larger ones are multiplied in blocks.
+SMALL_COLUMN = 64
 #: Rows of a block of the matrix product, and columns multiplied at once.
 BLOCK_ROWS, BLOCK_COLUMNS = 1024, 2048
 
@@ -161,7 +163,15 @@ def _unresolved_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
     mixed = sizes.groupBy("gram").agg(
         F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("parts"), F.sum("rows").alias("rows")
     )
-    mixed = stage(mixed.where("parts > 1").select("gram", "main", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks")), "columns")
+    mixed = stage(mixed.where("parts > 1").select("gram", "main", "rows"), "mixed-columns")
+    few = grouped.join(mixed.where(F.col("rows") <= SMALL_COLUMN), "gram")
+    outside = few.where("component <> main").select("gram", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
+    inside = few.select("gram", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
+    listed = outside.join(inside, "gram").where((F.col("of_a") != F.col("of_b")) & _sizes_fit(F.col("n_a"), F.col("n_b")))
+    listed = listed.select("a", "n_a", "b", "n_b")
+
+    mixed = mixed.where(F.col("rows") > SMALL_COLUMN)
+    mixed = mixed.select("gram", "main", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = entries.groupBy("key", "n").agg(F.sort_array(F.collect_set("gram")).alias("grams"))
     rows = grouped.join(mixed, "gram").join(own, ["key", "n"])
     block, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -169,9 +179,9 @@ def _unresolved_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
     left = rows.where("component <> main").withColumn("i", block).withColumn("j", every).withColumn("left", F.lit(True))
     right = rows.withColumn("j", block).withColumn("i", every).withColumn("left", F.lit(False))
     blocks = left.unionByName(right).select("gram", "i", "j", "left", "key", "n", "component", "grams")
-    return blocks.repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j").mapInArrow(
-        _multiply_blocks, "a long, n_a long, b long, n_b long"
-    )
+    blocks = blocks.repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j")
+    multiplied = blocks.mapInArrow(_multiply_blocks, "a long, n_a long, b long, n_b long")
+    return listed.unionByName(multiplied).distinct()
 
 
 def _multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
