@@ -49,6 +49,7 @@ ALPHABETS = {
     r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
     r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
 }
+HEX_ALPHABETS = {"[a-f]": "abcdef", "[A-F]": "ABCDEF"}
 #: Rounds of deriving anew before giving up; each leaves only the collisions of the one before.
 MAX_ROUNDS = 50
 
@@ -70,12 +71,14 @@ def _pick(values: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), number + 1)
 
 
-def _same_shape(value: Column, digest: Column, fixed_before: Column, fixed_from: Column) -> Column:
+def _same_shape(
+    value: Column, digest: Column, fixed_before: Column, fixed_from: Column, alphabets: dict[str, str] = ALPHABETS
+) -> Column:
     """Digits as other digits and letters as letters of the same case and script; positions outside the range stay."""
 
     def swap(c: Column, i: Column) -> Column:
         new = F.when((i < fixed_before) | (i >= fixed_from), c).when(c.rlike("[0-9]"), _number(digest, i, 10).cast("string"))
-        for letters, alphabet in ALPHABETS.items():
+        for letters, alphabet in alphabets.items():
             new = new.when(c.rlike(letters), F.substr(F.lit(alphabet), _number(digest, i, len(alphabet)) + 1, F.lit(1)))
         return new.otherwise(c)
 
@@ -115,6 +118,7 @@ def surrogate(value: Column, secret: str, round_: int = 0) -> Column:
         .when(kind == "name", _name(value, secret, round_))
         .when(kind == "email", _same_shape(value, digest, nothing, ending))
         .when(kind == "phone", _same_shape(value, digest, code, everything))
+        .when(kind == "secret", _same_shape(value, digest, nothing, everything, HEX_ALPHABETS))
         .otherwise(_same_shape(value, digest, nothing, everything))
     )
 
