@@ -22,9 +22,9 @@ from clinigrid.llm.staging import stage
 
 #: Vectors that the trees are grown on, at most.
 MAX_SAMPLE = 20_000
-TREES = 6
+TREES = 4
 #: Leaves of all trees opened for a query, as a share of the leaves of one tree.
-OPENED_SHARE = 1.5
+OPENED_SHARE = 1.0
 #: Sampled vectors in a leaf, at most.
 LEAF_SIZE = 128
 #: Vectors of a leaf scored in one group.
