@@ -11,8 +11,9 @@ import pyarrow as pa
 CHUNK_BYTES = 4 << 20
 
 _rng = np.random.default_rng(20_240_229)
-_BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Random odd numbers that stand for the bytes in hashes, and the base of their polynomials.
+BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 _ORDER = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -75,9 +76,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     if not len(starts):
         return np.empty(0, np.uint64)
     lengths = ends - starts
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE, np.uint64))
+    powers = np.cumprod(np.full(int(lengths.max()), BASE, np.uint64))
     place = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    codes = _BYTE_CODES[data[np.repeat(starts, lengths) + place]] * powers[place]
+    codes = BYTE_CODES[data[np.repeat(starts, lengths) + place]] * powers[place]
     return mix(np.add.reduceat(codes, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
 
 

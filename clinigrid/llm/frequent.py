@@ -17,25 +17,36 @@ from pyspark.sql import functions as F
 from clinigrid.llm.arrow_text import chunks
 
 #: Hashes kept, 8 bytes each; they are sent to every worker.
-MAX_FREQUENT = 1 << 16
+MAX_FREQUENT = 1 << 18
 #: A hash in fewer texts than this is not worth setting apart.
-LEAST_COUNT = 24
+LEAST_COUNT = 16
+#: Hashes counted together before those that occur again are reported.
+COUNTED_AT_ONCE = 6_000_000
 
 
 def frequent_hashes(docs: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """The most frequent of ``hashes(texts)`` over all rows, sorted.
 
-    Each chunk of texts reports only hashes it holds more than once, which
-    leaves out most rare ones where they are read.
+    Each task reports only hashes that it meets more than once among some
+    millions, which leaves out most rare ones where they are read.
     """
 
+    def repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *parts]), return_counts=True)
+        again = counts > 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values[again].view(np.int64)), pa.array(counts[again].astype(np.int64))], names=["hash", "n"]
+        )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in chunks(batches, text):
-            values, counts = np.unique(hashes(batch.column(text)), return_counts=True)
-            again = counts > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[again].view(np.int64)), pa.array(counts[again].astype(np.int64))], names=["hash", "n"]
-            )
+            parts.append(hashes(batch.column(text)))
+            size += len(parts[-1])
+            if size >= COUNTED_AT_ONCE:
+                yield repeated(parts)
+                parts, size = [], 0
+        yield repeated(parts)
 
     counted = docs.select(text).mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     top = counted.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "hash").limit(MAX_FREQUENT)

@@ -103,8 +103,9 @@ def _needed(n_a: Column, n_b: Column) -> Column:
     return F.ceil(PERCENT * (n_a + n_b) / (100 + PERCENT))
 
 
-def _sizes_fit(n_a: Column, n_b: Column) -> Column:
-    return 100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)
+def _can_suffice(n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
+    """Whether sets whose first common n-gram is at these places have enough members from there on."""
+    return F.least(n_a - at_a, n_b - at_b) >= _needed(n_a, n_b)
 
 
 def _after_prefix(n: Column) -> Column:
@@ -113,25 +114,25 @@ def _after_prefix(n: Column) -> Column:
 
 
 def _columns(prefixes: DataFrame) -> DataFrame:
-    """The prefix entries whose n-gram another row has too: ``gram``, ``key``, ``n``, and the column's first row.
+    """The prefix entries whose n-gram another row has too: ``gram``, ``key``, ``n``, its place ``at``, the column's first row.
 
     Frequent n-grams are few, so their first rows are found by a partial
     aggregation and broadcast. All others are in few rows each and are grouped
     by a shuffle.
     """
-    row = F.struct("key", "n")
-    often = prefixes.select(F.explode("often").alias("gram"), "key", "n")
+    row = F.struct("key", "n", "at")
+    often = prefixes.select(F.posexplode("often").alias("at", "gram"), "key", "n", F.size("rare").alias("before"))
+    often = often.select("gram", "key", "n", (F.col("at") + F.col("before")).alias("at"))
     heads = often.groupBy("gram").agg(F.min(row).alias("head"), F.count("*").alias("rows"))
     often = often.join(F.broadcast(heads), "gram")
     column = Window.partitionBy("gram")
-    rare = prefixes.select(F.explode("rare").alias("gram"), "key", "n")
+    rare = prefixes.select(F.posexplode("rare").alias("at", "gram"), "key", "n").select("gram", "key", "n", "at")
     rare = rare.withColumn("head", F.min(row).over(column)).withColumn("rows", F.count("*").over(column))
     return often.unionByName(rare).where("rows > 1").drop("rows")
 
 
-def _links(pairs: DataFrame, entries: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, n_a, b, n_b) that are similar enough, as edges (a, b)."""
-    own = entries.groupBy("key", "n").agg(F.collect_list("gram").alias("grams"))
+def _links(pairs: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, n_a, b, n_b) that are similar enough, as edges (a, b). ``own`` has each row's shared ``grams``."""
     side = lambda s: own.select(F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("grams").alias(f"grams_{s}"))
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
     n_a, n_b = F.col("n_a"), F.col("n_b")
@@ -154,25 +155,24 @@ def _links(pairs: DataFrame, entries: DataFrame, docs: DataFrame) -> DataFrame:
     return stage(similar.select("a", "b"), "links")
 
 
-def _unresolved_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def _unresolved_pairs(entries: DataFrame, own: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs in different groups that share a column and whose overlap in the prefixes suffices for their sizes."""
-    grouped = entries.join(groups, F.col("key") == F.col("node"), "left").select(
-        "gram", "key", "n", F.coalesce("component", "key").alias("component")
-    )
+    grouped = join_small_or_shuffled(entries, groups.withColumnRenamed("node", "key"), "key", "left")
+    grouped = grouped.select("gram", "key", "n", "at", F.coalesce("component", "key").alias("component"))
     sizes = grouped.groupBy("gram", "component").agg(F.count("*").alias("rows"))
     mixed = sizes.groupBy("gram").agg(
         F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("parts"), F.sum("rows").alias("rows")
     )
     mixed = stage(mixed.where("parts > 1").select("gram", "main", "rows"), "mixed-columns")
     few = grouped.join(mixed.where(F.col("rows") <= SMALL_COLUMN), "gram")
-    outside = few.where("component <> main").select("gram", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-    inside = few.select("gram", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
-    listed = outside.join(inside, "gram").where((F.col("of_a") != F.col("of_b")) & _sizes_fit(F.col("n_a"), F.col("n_b")))
+    outside = few.where("component <> main").select("gram", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("of_a"))
+    inside = few.select("gram", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("component").alias("of_b"))
+    suffices = _can_suffice(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"))
+    listed = outside.join(inside, "gram").where((F.col("of_a") != F.col("of_b")) & suffices)
     listed = listed.select("a", "n_a", "b", "n_b")
 
     mixed = mixed.where(F.col("rows") > SMALL_COLUMN)
     mixed = mixed.select("gram", "main", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
-    own = entries.groupBy("key", "n").agg(F.sort_array(F.collect_set("gram")).alias("grams"))
     rows = grouped.join(mixed, "gram").join(own, ["key", "n"])
     block, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     # Left: rows outside the column's main group. Right: all rows. Every left block meets every right one.
@@ -261,12 +261,14 @@ def group_similar(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     copies = linkable.select("key", *equal).join(repeated, equal).where("key <> first")
     copies = stage(copies.select("key", "first").distinct(), "equal-sets")
     entries = stage(_columns(join_small_or_shuffled(linkable, copies.select("key"), "key", "left_anti")), "columns")
-    near_head = entries.where(F.col("key") != F.col("head.key")).where(_sizes_fit(F.col("n"), F.col("head.n")))
+    own = stage(entries.groupBy("key", "n").agg(F.collect_set("gram").alias("grams")), "shared-grams")
+    near_head = entries.where(F.col("key") != F.col("head.key"))
+    near_head = near_head.where(_can_suffice(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
     near_head = near_head.select(
         F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("head.key").alias("b"), F.col("head.n").alias("n_b")
     )
-    links = _links(near_head.distinct(), entries, docs)
-    more = _links(_unresolved_pairs(entries, connected_components(links)), entries, docs)
+    links = _links(near_head.distinct(), own, docs)
+    more = _links(_unresolved_pairs(entries, own, connected_components(links)), own, docs)
     edges = links.unionByName(more).unionByName(copies.select(F.col("key").alias("a"), F.col("first").alias("b")))
     groups = stage(connected_components(edges), "groups")
     found = join_small_or_shuffled(every.select("key", "n"), groups.withColumnRenamed("node", "key"), "key", "left")

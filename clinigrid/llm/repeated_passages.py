@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinigrid.llm.arrow_text import chunks, flat_bytes, mix
+from clinigrid.llm.arrow_text import BASE, BYTE_CODES, chunks, flat_bytes, mix
 from clinigrid.llm.frequent import frequent_hashes, is_among
 from clinigrid.llm.staging import join_small_or_shuffled, stage
 
@@ -26,15 +26,23 @@ from clinigrid.llm.staging import join_small_or_shuffled, stage
 LEAST_LENGTH = 100
 #: Bytes of an anchor, a power of two.
 ANCHOR = 32
+#: An eighth of all hashes; among 69 runs one is nearly always below.
+ANCHORS_BELOW = np.uint64(1 << 61)
 
 
 def run_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``ANCHOR`` bytes from every position on."""
-    code, width = mix(data.astype(np.uint64) + np.uint64(1)), 1
-    while width < ANCHOR and len(code) > width:
-        code = mix(code[:-width] * np.uint64(0x9E3779B97F4A7C15) + code[width:])
-        width *= 2
-    return code if width == ANCHOR else code[:0]
+    code, width, power = BYTE_CODES[data], 1, BASE
+    with np.errstate(over="ignore"):
+        while width < ANCHOR and len(code) > width:
+            code = code[:-width] * power + code[width:]
+            width, power = 2 * width, power * power
+    return mix(code) if width == ANCHOR else code[:0]
+
+
+def likely_anchors(codes: np.ndarray) -> np.ndarray:
+    """The hashes small enough to be the smallest of a stretch, but for a few in ten thousand stretches."""
+    return codes[codes < ANCHORS_BELOW]
 
 
 def anchored_stretches(data: np.ndarray, bounds: np.ndarray, frequent: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -43,8 +51,10 @@ def anchored_stretches(data: np.ndarray, bounds: np.ndarray, frequent: np.ndarra
     nothing = np.empty(0, np.int64)
     if len(data) < least:
         return nothing, nothing, nothing, nothing, codes[:0]
-    order = (codes >> np.uint64(33)) | (is_among(codes, frequent).astype(np.uint64) << np.uint64(31))
-    smallest = order << np.uint64(32) | np.arange(len(codes), dtype=np.uint64)
+    # Frequent runs last, then by hash, then by place.
+    smallest = (codes >> np.uint64(33)) << np.uint64(32) | np.arange(len(codes), dtype=np.uint64)
+    low = np.flatnonzero(codes < ANCHORS_BELOW)
+    smallest[low[is_among(codes[low], frequent)]] |= np.uint64(1 << 63)
     width, wanted = 1, least - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -160,6 +170,9 @@ def _repeats_by_anchor(least: int):
         for batch in batches:
             found: list[tuple] = []
             for row in batch.to_pylist():
+                if row["after"] is None:
+                    found.append((None, None, row["key"], row["begin"], row["end"]))
+                    continue
                 if row["gram"] != gram:
                     if len(rows) > 1:
                         found.extend(repeats(rows))
@@ -182,17 +195,13 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     key, and texts shorter than ``least``, take no part.
     """
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
-    frequent = frequent_hashes(docs, "text", lambda texts: run_hashes(flat_bytes(texts)[0]))
+    frequent = frequent_hashes(docs, "text", lambda texts: likely_anchors(run_hashes(flat_bytes(texts)[0])))
     counted = _anchor_hashes(docs, frequent, least).groupBy("gram").agg(F.sum("n").alias("n"))
     again = stage(counted.where("n > 1").select("gram"), "anchors")
-    stretches = stage(join_small_or_shuffled(_stretches(docs, frequent, least), again, "gram", "left_semi"), "stretches")
-    known = stretches.where("after IS NULL")
-    sorted_suffixes = stretches.where("after IS NOT NULL").drop("begin", "end").repartition("gram").sortWithinPartitions("gram", "after")
-    found = sorted_suffixes.mapInArrow(
+    stretches = join_small_or_shuffled(_stretches(docs, frequent, least), again, "gram", "left_semi")
+    return stretches.repartition("gram").sortWithinPartitions("gram", "after").mapInArrow(
         _repeats_by_anchor(least), "first_key long, first_begin long, key long, begin long, end long"
     )
-    nothing = F.lit(None).cast("long")
-    return found.unionByName(known.select(nothing.alias("first_key"), nothing.alias("first_begin"), "key", "begin", "end"))
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", least: int = LEAST_LENGTH) -> DataFrame:
