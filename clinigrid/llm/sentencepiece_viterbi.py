@@ -34,6 +34,8 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
 _UNIT = re.compile(rb" *[^ ]+| +")
+#: Text bytes whose units are held at once.
+_CHUNK_BYTES = 3 << 19
 #: Bytes of distinct units segmented together.
 _BLOCK_BYTES = 1 << 20
 
@@ -190,15 +192,12 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(shared.value)
-        for batch in chunks(batches, text):
+        for batch in chunks(batches, text, _CHUNK_BYTES):
             data, bounds = flat_bytes(batch.column(text))
-            whole = data.tobytes().replace(SPACE_MARK.encode(), b"\0 \0") if SPACE_MARK.encode() in data.tobytes() else None
             units: dict[bytes, int] = {}
             found, counts = [], []
             for start, end in zip(bounds[:-1], bounds[1:]):
-                own = data[start:end].tobytes()
-                if whole is not None:
-                    own = own.replace(SPACE_MARK.encode(), b" ")
+                own = data[start:end].tobytes().replace(SPACE_MARK.encode(), b" ")
                 own_units = _UNIT.findall(b" " + own) if own else []
                 found.append(np.fromiter((units.setdefault(u, len(units)) for u in own_units), np.int64, len(own_units)))
                 counts.append(len(own_units))

@@ -39,8 +39,8 @@ def fit_domains(docs: DataFrame, domain: str, text: str = "text", key: str = "do
     Without any such row there is nothing to fit, and the result is None.
     """
     known = docs.where(F.col(domain).isNotNull()).select(F.col(domain).cast("string").alias("domain"), key, text)
-    chosen = known.orderBy(F.xxhash64(key), key).limit(max_rows).select("domain", _words(text).alias("words"))
-    sample = stage(chosen, "domain-sample")
+    keys = known.select(key).orderBy(F.xxhash64(key), key).limit(max_rows).distinct()
+    sample = stage(known.join(F.broadcast(keys), key).select("domain", _words(text).alias("words")), "domain-sample")
     if sample.isEmpty():
         return None
     steps = [
