@@ -105,7 +105,7 @@ def find_licences(
 ) -> DataFrame:
     """One row for each passage that matches a licence: ``key``, ``line`` (from 1; 0 for the whole text), ``licence``, ``dice``.
 
-    The whole text counts only where it has more than one line. A null or empty
+    The whole text counts only where none of its lines matches. A null or empty
     text matches nothing; repeated rows give repeated results.
     """
     given = TEMPLATES if templates is None else templates
@@ -117,13 +117,14 @@ def find_licences(
             rows, lines, names, scores = [], [], [], []
             for row, own in enumerate(batch.column("text").to_pylist()):
                 passages = (own or "").split("\n")
-                numbered = [(0, own), *enumerate(passages, 1)] if len(passages) > 1 else [(1, passages[0])]
-                for line, passage in numbered:
-                    if found := matcher.match(passage):
-                        rows.append(row)
-                        lines.append(line)
-                        names.append(found[0])
-                        scores.append(found[1])
+                found = [(i, match) for i, passage in enumerate(passages, 1) if (match := matcher.match(passage))]
+                if not found and len(passages) > 1 and (match := matcher.match(own)):
+                    found = [(0, match)]
+                for line, (name, dice) in found:
+                    rows.append(row)
+                    lines.append(line)
+                    names.append(name)
+                    scores.append(dice)
             keys = batch.column("key").take(pa.array(rows, pa.int64()))
             columns = [keys, pa.array(lines, pa.int32()), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=[key, "line", "licence", "dice"])
