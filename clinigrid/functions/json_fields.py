@@ -16,8 +16,26 @@ NULL_TEXT = "None"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the JSON text; NULL when the text is not JSON or any object repeats a key."""
-    return F.try_parse_json(text)
+    """VARIANT of the JSON text; NULL when the text is not JSON or any object repeats a key.
+
+    The parser stops after the first value and ignores what follows.  Text that
+    is one value and nothing else also parses as the item of a list and as the
+    value of a key.
+    """
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    entry = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(item.isNotNull() & entry.isNotNull(), F.try_parse_json(text))
+
+
+def number_text(text: Column, key: str, value: Column) -> Column:
+    """The digits of the number ``value`` as they stand in ``text`` under ``key`` (``1.50``, ``1e2``).
+
+    A VARIANT keeps the number but not how it was written.
+    """
+    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'), F.lit(1))
+    number = F.try_variant_get(value, "$", "double")
+    same = F.filter(written, lambda w: w.cast("double") == number)
+    return F.coalesce(F.get(same, F.lit(0)), F.try_variant_get(value, "$", "string"))
 
 
 def starts_as_object(text: Column) -> Column:

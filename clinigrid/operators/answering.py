@@ -9,6 +9,7 @@ fallback phrase when nothing was retrieved.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -63,6 +64,17 @@ def extractive_generator() -> Callable[[list[str], int], list[str]]:
     return generate
 
 
+_loaded: dict[str, Callable] = {}
+
+
+def load_once(run: str, factory: Callable[[], Callable]) -> Callable:
+    """The model of ``factory``, built by the first task of ``run`` in this Python worker and kept for later ones."""
+    if run not in _loaded:
+        _loaded.clear()
+        _loaded[run] = factory()
+    return _loaded[run]
+
+
 def generate_answers(prompts: DataFrame, generator_factory: Callable[[], Callable[[list[str], int], list[str]]],
                      max_length: int = MAX_LENGTH, prompt: str = "prompt") -> DataFrame:
     """Add ``answer``: the generator's first text for each prompt.
@@ -70,14 +82,12 @@ def generate_answers(prompts: DataFrame, generator_factory: Callable[[], Callabl
     ``generator_factory()`` is called once per Python worker; the generator
     takes a list of prompts and the token limit and returns one text each.
     """
-    cache: dict[str, Callable] = {}
+    run_id = uuid.uuid4().hex
     schema = StructType([*prompts.schema.fields, StructField("answer", StringType())])
     position = prompts.columns.index(prompt)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if "model" not in cache:
-            cache["model"] = generator_factory()
-        model = cache["model"]
+        model = load_once(run_id, generator_factory)
         for batch in batches:
             texts = batch.iloc[:, position].fillna("").tolist()
             batch["answer"] = model(texts, max_length) if texts else []

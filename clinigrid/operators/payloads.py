@@ -27,7 +27,7 @@ UNKNOWN_TYPE = "unknown_type"
 def validate_payloads(arrivals: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``id`` (the key text, NULL when rejected) and ``reason`` (NULL when accepted).
 
-    A string id is kept unchanged; a numeric id becomes its JSON text (``9``).
+    A string id is kept unchanged; a numeric id becomes its text as written (``9``, ``1.50``).
     """
     v = J.parse(F.col(payload))
     id_value = J.field(v, "$.id")
@@ -42,7 +42,10 @@ def validate_payloads(arrivals: DataFrame, payload: str = "payload") -> DataFram
     return checked.select(
         *arrivals.columns,
         F.when(
-            F.col("reason").isNull(), F.try_variant_get(F.col("_id_value"), "$", "string")
+            F.col("reason").isNull(),
+            F.when(
+                J.is_number(F.col("_id_value")), J.number_text(F.col(payload), "id", F.col("_id_value"))
+            ).otherwise(F.try_variant_get(F.col("_id_value"), "$", "string")),
         ).alias("id"),
         "reason",
     )

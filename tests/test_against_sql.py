@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clinigrid.plans import arrivals, arrivals_sql, hospital, hospital_sql, quality, quality_sql, retrieval, retrieval_sql, store
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 # (job, reference SQL, columns holding JSON text compared as parsed JSON with key order)
 CASES = {

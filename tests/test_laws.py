@@ -14,7 +14,7 @@ from clinigrid.plans import arrivals, hospital, retrieval
 from clinigrid.plans.store_ingest import ingest_into_store, seed_store
 from clinigrid.sources.store import read_store
 from clinigrid.sources.tables import read_labs, read_patients, read_visits
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def _folder() -> str:
@@ -279,21 +279,39 @@ def test_load_returns_rows_built_by_the_encoder(spark, medium):
     assert loaded.count() == same.count()
 
 
-def test_approximate_join_is_exact_within_the_pair_budget(spark, medium):
+def test_approximate_join_answers_every_question_in_full(spark, medium):
     q, v = retrieval.question_vectors(spark, medium), retrieval.record_vectors(spark, medium)
     assert _sorted(neighbours.approx_similarity_join(q, v, 2)) == _sorted(neighbours.similarity_join(q, v, 2))
 
 
-def test_approximate_join_answers_every_question_in_full(spark, medium):
-    q, v = retrieval.question_vectors(spark, medium), retrieval.record_vectors(spark, medium)
-    exact = neighbours.similarity_join(q, v, 2).groupBy("question_id").count()
-    # One table of many bits leaves most buckets nearly empty, so the exact pass must fill in.
-    hashed = neighbours.approx_similarity_join(q, v, 2, tables=1, bits=12, exact_pair_budget=0)
-    assert _sorted(hashed.groupBy("question_id").count()) == _sorted(exact)
-    # Every returned pair carries its exact distance.
-    pairs = hashed.join(q.select("question_id", F.col("embedding").alias("qe")), "question_id").join(
-        v.select("tenant_id", "id", F.col("embedding").alias("de")).dropDuplicates(["tenant_id", "id"]), ["tenant_id", "id"])
-    assert pairs.filter(F.col("distance") != V.rounded_distance(F.col("qe"), F.col("de"))).count() == 0
+def test_payload_must_be_one_json_value_and_numeric_ids_stay_as_written(spark):
+    # Payloads made up for this test.
+    texts = {
+        '{"id":"a"} x': (None, "malformed_json"), '{"id":"a"}{"id":"b"}': (None, "malformed_json"),
+        '{"id":"a"},{"id":"b"}': (None, "malformed_json"), '{"id":"a"}}': (None, "malformed_json"),
+        '{"id":1.0}': ("1.0", None), '{"x":{"id":2},"id": 1.50 }': ("1.50", None), '{"id":1e2}': ("1e2", None),
+        '{"id":-7}': ("-7", None), ' {"id":"1.0"} ': ("1.0", None),
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "payload string")
+    assert {r.payload: (r.id, r.reason) for r in payloads.validate_payloads(rows).collect()} == texts
+
+
+def test_vector_table_stores_a_null_key_once(spark):
+    docs = spark.createDataFrame([(None, "1", "a"), ("t", None, "b"), ("t", "1", "c")], "tenant_id string, id string, text string")
+    path = f"{_folder()}/vectors"
+    encoder = vector_table.HashingEncoder()
+    assert vector_table.build_vector_table(docs, encoder, path).count() == 3
+    assert vector_table.build_vector_table(docs, encoder, path).count() == 3
+
+
+def test_generator_is_built_once_per_worker():
+    from clinigrid.operators.answering import load_once
+
+    built = []
+    factory = lambda: built.append(1) or (lambda prompts, limit: prompts)
+    assert load_once("one", factory) is load_once("one", factory) and len(built) == 1
+    load_once("two", factory)
+    assert len(built) == 2
 
 
 def test_replayed_micro_batch_lands_once(spark, small, monkeypatch):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinigrid.operators import neighbours
 from clinigrid.plans import arrivals, hospital, retrieval, store
 from clinigrid.sources.store import read_store
-from conftest import data_dir
+from table_checks import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapCoGroupsInPandas")
 
