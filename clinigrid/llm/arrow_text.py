@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; working arrays take some tens of bytes for each of them.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _rng = np.random.default_rng(20_240_229)
 #: Random odd numbers that stand for the bytes in hashes, and the base of their polynomials.

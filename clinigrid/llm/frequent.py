@@ -21,7 +21,7 @@ MAX_FREQUENT = 1 << 18
 #: A hash in fewer texts than this is not worth setting apart.
 LEAST_COUNT = 16
 #: Hashes counted together before those that occur again are reported.
-COUNTED_AT_ONCE = 6_000_000
+COUNTED_AT_ONCE = 3_000_000
 
 
 def frequent_hashes(docs: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
@@ -32,10 +32,14 @@ def frequent_hashes(docs: DataFrame, text: str, hashes: Callable[[pa.Array], np.
     """
 
     def repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *parts]), return_counts=True)
+        values = np.concatenate([np.empty(0, np.uint64), *parts])
+        parts.clear()
+        values.sort()
+        first = np.flatnonzero(np.concatenate([values[:1] == values[:1], values[1:] != values[:-1]]))
+        counts = np.diff(first, append=len(values))
         again = counts > 1
         return pa.RecordBatch.from_arrays(
-            [pa.array(values[again].view(np.int64)), pa.array(counts[again].astype(np.int64))], names=["hash", "n"]
+            [pa.array(values[first[again]].view(np.int64)), pa.array(counts[again].astype(np.int64))], names=["hash", "n"]
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinigrid.llm.arrow_text import BASE, BYTE_CODES, chunks, flat_bytes, mix
@@ -204,6 +204,18 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     )
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted spans with those that touch or overlap joined."""
+
+    def add(merged: Column, span: Column) -> Column:
+        last = F.try_element_at(merged, F.lit(-1))
+        longer = F.struct(last["begin"].alias("begin"), F.greatest(last["end"], span["end"]).alias("end"))
+        touches = F.coalesce(last["end"] >= span["begin"], F.lit(False))
+        return F.concat(F.slice(merged, 1, F.size(merged) - touches.cast("int")), F.array(F.when(touches, longer).otherwise(span)))
+
+    return F.aggregate(spans, F.expr("CAST(array() AS array<struct<begin: bigint, end: bigint>>)"), add)
+
+
 def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", least: int = LEAST_LENGTH) -> DataFrame:
     """For each row ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary): the text without later places of repeats.
 
@@ -211,7 +223,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     """
     later = F.col("first_key").isNull() | (F.col("first_key") != F.col("key")) | (F.col("first_begin") != F.col("begin"))
     spans = repeated_passages(docs, text, key, least).where(later).select("key", F.struct("begin", "end").alias("span"))
-    spans = stage(spans.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans")), "spans")
+    spans = stage(spans.groupBy("key").agg(_merged(F.sort_array(F.collect_set("span"))).alias("spans")), "spans")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
