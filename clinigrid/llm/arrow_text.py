@@ -6,9 +6,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Text bytes handled at once; working arrays take some tens of bytes for each of them.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20_240_229)
 #: Random odd numbers that stand for the bytes in hashes, and the base of their polynomials.
@@ -27,7 +28,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 def chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose texts sum to ``max_bytes`` at most; a longer text is a slice of its own."""
     for batch in batches:
-        _, bounds = flat_bytes(batch.column(column))
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(bounds, bounds[start] + max_bytes, side="right")) - 1

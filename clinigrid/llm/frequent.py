@@ -21,7 +21,7 @@ MAX_FREQUENT = 1 << 18
 #: A hash in fewer texts than this is not worth setting apart.
 LEAST_COUNT = 16
 #: Hashes counted together before those that occur again are reported.
-COUNTED_AT_ONCE = 3_000_000
+COUNTED_AT_ONCE = 2_000_000
 
 
 def frequent_hashes(docs: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarray]) -> np.ndarray:

@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -34,8 +35,6 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
 _UNIT = re.compile(rb" *[^ ]+| +")
-#: Text bytes whose units are held at once.
-_CHUNK_BYTES = 3 << 19
 #: Bytes of distinct units segmented together.
 _BLOCK_BYTES = 1 << 20
 
@@ -192,7 +191,7 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(shared.value)
-        for batch in chunks(batches, text, _CHUNK_BYTES):
+        for batch in chunks(batches, text):
             data, bounds = flat_bytes(batch.column(text))
             units: dict[bytes, int] = {}
             found, counts = [], []
@@ -206,7 +205,7 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "
             ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
             column = list_array(pa.array(tokens, pa.int32()), np.diff(ends))
             if batch.column(text).null_count:
-                column = pa.compute.if_else(batch.column(text).is_valid(), column, pa.scalar(None, column.type))
+                column = pc.if_else(batch.column(text).is_valid(), column, pa.scalar(None, column.type))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=schema.names)
 
     return kept.mapInArrow(encode, schema)
