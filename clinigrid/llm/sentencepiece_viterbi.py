@@ -18,14 +18,13 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from clinigrid.llm.arrow_text import chunks, flat_bytes, list_array, ragged_take
 
@@ -174,56 +173,73 @@ class PieceAutomaton:
         return [found[width - c :, i].copy() for i, c in enumerate(count)]
 
 
-@lru_cache(maxsize=2)
-def _automaton(vocabulary: PieceVocabulary) -> PieceAutomaton:
-    """Built once in each Python worker."""
-    return PieceAutomaton(vocabulary)
+def encode_texts(automaton: PieceAutomaton, texts: pa.Array) -> pa.Array:
+    """The pieces of each text, as lists. Each distinct space-led unit is segmented once; null stays null."""
+    data, bounds = flat_bytes(texts)
+    units: dict[bytes, int] = {}
+    found, counts = [], []
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        own = data[start:end].tobytes().replace(SPACE_MARK.encode(), b" ")
+        own_units = _UNIT.findall(b" " + own) if own else []
+        found.append(np.fromiter((units.setdefault(u, len(units)) for u in own_units), np.int64, len(own_units)))
+        counts.append(len(own_units))
+    ids, unit_bounds = automaton.segment(list(units))
+    tokens, lengths = ragged_take(ids, unit_bounds, np.concatenate([np.empty(0, np.int64), *found]))
+    ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+    column = list_array(pa.array(tokens, pa.int32()), np.diff(ends))
+    return pc.if_else(texts.is_valid(), column, pa.scalar(None, column.type)) if texts.null_count else column
+
+
+def piece_bytes(vocabulary: PieceVocabulary) -> list[bytes]:
+    """What each piece stands for in a text; control pieces stand for nothing."""
+    texts = [t or b"" for t in vocabulary.texts]
+    for value, piece in enumerate(vocabulary.byte_ids):
+        texts[piece] = bytes([value])
+    return texts
+
 
+def decode_ids(pieces: list[bytes], ids: list[int]) -> bytes:
+    """The text of ``ids``, without the space that encoding puts in front."""
+    return b"".join([pieces[i] for i in ids])[1:]
 
-def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "text") -> DataFrame:
+
+def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "text", checked: str | None = None) -> DataFrame:
     """``docs`` with the pieces of each text in ``token_ids`` (array of int), which replaces a column of that name.
 
-    A null text has null ``token_ids``; an empty one has none.
+    A null text has null ``token_ids``; an empty one has none. With ``checked``
+    set, a column of that name tells whether decoding gives the text back.
+    The automaton is built anew in each task, so that workers that wait for
+    other work do not hold its tables.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    kept = docs.drop("token_ids")
-    schema = StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
+    kept = docs.drop("token_ids", *([checked] if checked else []))
+    added = [StructField("token_ids", ArrayType(IntegerType()))]
+    if checked:
+        added.append(StructField(checked, BooleanType()))
+    schema = StructType([*kept.schema.fields, *added])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(shared.value)
+        automaton, pieces = PieceAutomaton(shared.value), piece_bytes(shared.value)
         for batch in chunks(batches, text):
-            data, bounds = flat_bytes(batch.column(text))
-            units: dict[bytes, int] = {}
-            found, counts = [], []
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                own = data[start:end].tobytes().replace(SPACE_MARK.encode(), b" ")
-                own_units = _UNIT.findall(b" " + own) if own else []
-                found.append(np.fromiter((units.setdefault(u, len(units)) for u in own_units), np.int64, len(own_units)))
-                counts.append(len(own_units))
-            ids, unit_bounds = automaton.segment(list(units))
-            tokens, lengths = ragged_take(ids, unit_bounds, np.concatenate([np.empty(0, np.int64), *found]))
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-            column = list_array(pa.array(tokens, pa.int32()), np.diff(ends))
-            if batch.column(text).null_count:
-                column = pc.if_else(batch.column(text).is_valid(), column, pa.scalar(None, column.type))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=schema.names)
+            texts = batch.column(text)
+            columns = [*batch.columns, encode_texts(automaton, texts)]
+            if checked:
+                pairs = zip(columns[-1], texts)
+                same = [not t.is_valid or decode_ids(pieces, ids.values.to_pylist()) == t.as_buffer().to_pybytes() for ids, t in pairs]
+                columns.append(pa.array(same, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return kept.mapInArrow(encode, schema)
 
 
 def decode_documents(docs: DataFrame, vocabulary: PieceVocabulary, into: str = "decoded") -> DataFrame:
     """``docs`` with the text of ``token_ids`` in column ``into``; null stays null, control pieces have no text."""
-    texts = [t or b"" for t in vocabulary.texts]
-    for value, piece in enumerate(vocabulary.byte_ids):
-        texts[piece] = bytes([value])
-    shared = docs.sparkSession.sparkContext.broadcast(texts)
+    shared = docs.sparkSession.sparkContext.broadcast(piece_bytes(vocabulary))
 
     @F.pandas_udf("string")
     def decode(column):
         pieces = shared.value
-        return column.map(
-            lambda ids: None if ids is None else b"".join([pieces[i] for i in ids])[1:].decode("utf-8", "replace")
-        )
+        return column.map(lambda ids: None if ids is None else decode_ids(pieces, ids).decode("utf-8", "replace"))
 
     return docs.withColumn(into, decode("token_ids"))
 
@@ -233,14 +249,8 @@ def encode_corpus(docs: DataFrame, model_file: str) -> DataFrame:
 
     Only texts with a literal U+2581, which the format uses for a space, decode to something else.
     """
-    vocabulary = read_vocabulary(model_file)
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-        "token_ids",
-    )
+    encoded = encode_documents(docs.select("doc_id", "text"), read_vocabulary(model_file), checked="round_trip")
+    return encoded.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), "round_trip", "token_ids")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

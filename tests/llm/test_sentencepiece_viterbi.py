@@ -5,7 +5,7 @@ from functools import lru_cache
 
 import pytest
 
-from clinigrid.llm.sentencepiece_viterbi import PieceAutomaton, encode_corpus, read_vocabulary
+from clinigrid.llm.sentencepiece_viterbi import PieceAutomaton, decode_documents, encode_corpus, read_vocabulary
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the model")
@@ -38,6 +38,7 @@ def test_best_score_equals_exhaustive_search():
 def test_round_trip(spark):
     texts = ["a  b", " lead", "trail ", "\n\t", "日本 €😀𒀀", "", None, "x" * 5000, "Two\nlines of text."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = encode_corpus(docs, MODEL).collect()
+    rows = decode_documents(encode_corpus(docs, MODEL), read_vocabulary(MODEL)).collect()
+    assert {r.doc_id: r.decoded for r in rows} == dict(enumerate(texts))
     assert len(rows) == len(texts) and all(r.round_trip for r in rows)
     assert {r.doc_id: r.n_tokens for r in rows}[5] == 0 and {r.doc_id: r.token_ids for r in rows}[6] is None
