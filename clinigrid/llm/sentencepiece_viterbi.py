@@ -35,7 +35,7 @@ UNKNOWN_PENALTY = 10.0
 
 _UNIT = re.compile(rb" *[^ ]+| +")
 #: Bytes of distinct units segmented together.
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class PieceAutomaton:
                 state = children[state][byte]
             piece_at[state] = piece
         n = len(children)
-        self.next = np.zeros((n, 256), np.int32)
+        self.next = np.zeros((n, 256), np.uint16 if n <= 1 << 16 else np.int32)
         self.piece = np.full(n, -1, np.int32)
         for state, piece in piece_at.items():
             self.piece[state] = piece
