@@ -9,8 +9,8 @@ Plan shape, chosen for skew: the winner per key is a hash aggregate
 (``min`` over ``struct(seq, ...)``) whose partial aggregation collapses a hot
 key on the map side; the stored keys are first reduced by a semi-join to the
 keys that arrive (broadcast at run time by adaptive execution when the
-arriving keys are few), and every submission is joined to its key's holder
-with an equi-join that adaptive skew handling can split.
+arriving keys are few).  The holders are then written, so that adaptive
+execution can split a hot key when every submission is joined to its holder.
 
 Submissions carry a ``copies`` weight: identical redelivered rows are
 collapsed once up front, so counts stay exact without carrying the copies
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clinigrid import schemas
 from clinigrid.operators.payloads import validate_arrivals
+from clinigrid.session import written
 
 INSERTED = "inserted"
 DUPLICATE = "duplicate"
@@ -118,7 +119,7 @@ def weighted_receipts(
     k = store_key(key)
     accepted = submissions.filter(F.col("reason").isNull())
     rejected = submissions.filter(F.col("reason").isNotNull())
-    holders = key_holders(accepted, stored, key)
+    holders = written(key_holders(accepted, stored, key), "key-holders")
 
     matched = accepted.join(holders, k, "inner")
     is_winner = (

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clinigrid.session import run_folder
+from clinigrid.session import run_folder, written
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -86,12 +86,13 @@ def check_foreign_keys(child: DataFrame, parent: DataFrame, child_table: str, ch
     """``(child_table, child_key, patient_id)``: child rows whose non-null reference has no parent.
 
     The distinct references are checked first (a hot reference is one row
-    after the partial aggregation), and only the missing ones are joined
-    back to the child rows; adaptive execution broadcasts that small set.
+    after the partial aggregation).  Only the missing ones are written and
+    joined back to the child rows; adaptive execution broadcasts them when
+    they are few, and else can split a hot reference over several tasks.
     """
     refs = child.filter(F.col(on).isNotNull()).select(on).distinct()
     missing = refs.join(parent.select(F.col(parent_key).alias(on)), on, "left_anti")
-    return child.join(missing, on, "left_semi").select(
+    return child.join(written(missing, "missing-references"), on, "left_semi").select(
         F.lit(child_table).alias("child_table"),
         F.col(child_key).try_cast("bigint").alias("child_key"),
         F.col(on).try_cast("bigint").alias("patient_id"),
@@ -170,8 +171,8 @@ def duplicate_registrations(patients: DataFrame, key: str = "patient_id",
     A person is the exact ``person`` values (text compared byte for byte); rows
     with any of them NULL identify no one and are left out.  ``person_id`` is
     the smallest key of the person.  One aggregation per person (partial on
-    the map side), joined back to its rows; no pair of rows is ever formed,
-    so a very common person stays linear.
+    the map side), written and joined back to its rows; no pair of rows is ever
+    formed, and adaptive execution can split a very common person's rows.
     """
     known = patients.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in person]))
     people = (
@@ -179,7 +180,7 @@ def duplicate_registrations(patients: DataFrame, key: str = "patient_id",
         .agg(F.min(key).alias("person_id"), F.count(F.lit(1)).alias("registrations"))
         .filter(F.col("registrations") > 1)
     )
-    return known.join(people, list(person), "inner").select(
+    return known.join(written(people, "repeated-people"), list(person), "inner").select(
         F.col(key).cast("bigint").alias("patient_id"),
         F.col("person_id").cast("bigint").alias("person_id"),
         F.col("registrations").cast("bigint").alias("registrations"),

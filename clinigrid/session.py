@@ -33,6 +33,19 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{workspace(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once below the workspace and read back.
+
+    Adaptive execution splits a hot key's rows over several tasks only where
+    both sides of a join are shuffled for that join.  An aggregated side keeps
+    the partitioning of its aggregation instead; written first, it is a plain
+    table, and the other side's hot keys can be split.
+    """
+    folder = run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks the cluster runs at once (its total executor cores).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clinigrid.operators import neighbours
+from clinigrid.operators import ingest, neighbours, quality
 from clinigrid.plans import arrivals, hospital, retrieval, store
 from clinigrid.sources.store import read_store
 from table_checks import data_dir
@@ -66,3 +66,49 @@ def test_reading_some_tenants_prunes_and_keeps_their_rows(spark, tables):
     assert "PartitionFilters: [" in _plan(some) and "tenant" in _plan(some).split("PartitionFilters: [", 1)[1][:200]
     assert sorted(tuple(r) for r in some.collect()) == sorted(
         tuple(r) for r in everything.filter(F.col("tenant_id").isin(*wanted)).collect())
+
+
+@pytest.fixture
+def splitting(spark):
+    """Settings under which adaptive execution treats even a small hot key as too large for one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def _hot(spark):
+    """Made-up rows, nine in ten of which have key 7."""
+    ids = spark.range(0, 40_000, numPartitions=8)
+    return ids.select("id", F.when(F.col("id") % 10 > 0, F.lit(7)).otherwise(F.col("id")).cast("bigint").alias("ref"))
+
+
+def _is_split(df) -> bool:
+    df.collect()
+    return "skew=true" in _plan(df)
+
+
+def test_rows_of_a_hot_missing_reference_are_split(spark, splitting):
+    parents = spark.range(100_000, 100_100).withColumnRenamed("id", "patient_id")
+    orphans = quality.check_foreign_keys(_hot(spark), parents, "labs", "id", "ref", "patient_id")
+    assert _is_split(orphans) and orphans.count() == 40_000
+
+
+def test_receipts_of_a_hot_id_are_split(spark, splitting):
+    submissions = _hot(spark).select(
+        F.col("id").alias("seq"), F.lit("patient").alias("resource_type"), F.lit("h").alias("tenant_id"),
+        F.col("ref").cast("string").alias("id"), F.sha2(F.col("id").cast("string"), 256).alias("resource"),
+        F.lit(None).cast("string").alias("reason"), F.lit(1).cast("bigint").alias("copies"),
+    )
+    stored = submissions.select("resource_type", "id", "tenant_id").limit(0)
+    receipts = ingest.weighted_receipts(submissions, stored)
+    assert _is_split(receipts)
+    assert {r.status: r.n for r in ingest.receipt_counts(receipts).collect()} == {"inserted": 4_001, "duplicate": 35_999}
