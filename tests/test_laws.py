@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from clinigrid.functions import vectors as V
 from clinigrid.operators import fhir, ingest, neighbours, payloads, quality, records, vector_table
 from clinigrid.plans import arrivals, hospital, retrieval
 from clinigrid.plans.store_ingest import ingest_into_store, seed_store
+from clinigrid.session import workspace
 from clinigrid.sources.store import read_store
 from clinigrid.sources.tables import read_labs, read_patients, read_visits
 from table_checks import data_dir
@@ -513,3 +515,12 @@ def test_heavily_repeated_record_costs_k_rows(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0], "e"), (2, [0.0, 1.0], "e")], "question_id long, embedding array<float>, encoder_id string")
     got = sorted((r.question_id, r.rank, r.id, r.distance) for r in neighbours.similarity_join(q, d, 2, payload=None).collect())
     assert got == [(1, 1, "many", 0.0), (1, 2, "many", 0.0), (2, 1, "a", 0.0), (2, 2, "b", 0.4)]
+
+
+def test_rejected_payloads_are_written_with_their_reason(spark, tables):
+    before = set(glob.glob(f"{workspace(spark)}/rejected-payloads-*"))
+    rejected = arrivals.validate_arrival_payloads(spark, tables).filter("reason IS NOT NULL")
+    (folder,) = set(glob.glob(f"{workspace(spark)}/rejected-payloads-*")) - before
+    kept = spark.read.parquet(folder)
+    assert "payload" in kept.columns
+    assert sorted(map(str, kept.select("seq", "reason").collect())) == sorted(map(str, rejected.select("seq", "reason").collect()))
