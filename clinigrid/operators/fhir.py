@@ -69,10 +69,11 @@ def observation_resource(null_text: str | None = DEFAULT_NULL_TEXT) -> Column:
 
 
 def fhir_patient(patients: DataFrame, null_text: str | None = DEFAULT_NULL_TEXT) -> DataFrame:
-    """``(id, resource struct, reject_reason)`` per patient row.
+    """``(id, resource struct, reject_reason, source_key, source_row)`` per patient row.
 
     A row without gender cannot be lower-cased and is rejected as
-    ``null_gender`` with a NULL resource; every other row is kept.
+    ``null_gender`` with a NULL resource and its columns as JSON in
+    ``source_row``; every other row is kept.
     """
     rejected = F.col("gender").isNull()
     return patients.select(
@@ -80,6 +81,7 @@ def fhir_patient(patients: DataFrame, null_text: str | None = DEFAULT_NULL_TEXT)
         F.when(~rejected, patient_resource(null_text)).alias("resource"),
         F.when(rejected, F.lit(NULL_GENDER)).alias("reject_reason"),
         F.col("patient_id").alias("source_key"),
+        F.when(rejected, to_json_keep_nulls(F.struct(*patients.columns))).alias("source_row"),
     )
 
 

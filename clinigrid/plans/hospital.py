@@ -22,7 +22,7 @@ DEFAULT_TENANT = "h-0001"
 
 def mapped_hospital(patients: DataFrame, visits: DataFrame, labs: DataFrame,
                     null_text: str | None = fhir.DEFAULT_NULL_TEXT) -> DataFrame:
-    """All three tables as ``(resource_type, id, resource json, reject_reason, source_key)``."""
+    """All three tables as ``(resource_type, id, resource json, reject_reason, source_key, source_row)``."""
     parts = (
         ("patient", fhir.fhir_patient(patients, null_text)),
         ("encounter", fhir.fhir_encounter(visits, null_text)),
@@ -30,21 +30,26 @@ def mapped_hospital(patients: DataFrame, visits: DataFrame, labs: DataFrame,
     )
     out = None
     for resource_type, mapped in parts:
+        source_row = F.col("source_row") if "source_row" in mapped.columns else F.lit(None).cast("string")
         rows = fhir.as_json(mapped).select(
-            F.lit(resource_type).alias("resource_type"), "id", "resource", "reject_reason", "source_key"
+            F.lit(resource_type).alias("resource_type"), "id", "resource", "reject_reason", "source_key",
+            source_row.alias("source_row"),
         )
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
 def hospital_submissions(mapped: DataFrame, tenant: str) -> DataFrame:
-    """Ingest submissions from mapped hospital rows: the source key orders them, each row once."""
+    """Ingest submissions from mapped hospital rows: the source key orders them, each row once.
+
+    A rejected row carries its source row, which ends in the quarantine.
+    """
     return mapped.select(
         F.col("source_key").alias("seq"),
         "resource_type",
         F.lit(tenant).alias("tenant_id"),
         "id",
-        "resource",
+        F.coalesce("resource", "source_row").alias("resource"),
         F.col("reject_reason").alias("reason"),
         F.lit(1).cast("bigint").alias("copies"),
     )

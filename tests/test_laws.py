@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import tempfile
 
 import pytest
@@ -498,6 +499,8 @@ def test_sync_quarantines_patients_without_gender(spark):
         ("1", "inserted"), ("2", "null_gender"), ("3", "inserted"), ("4", "null_gender")}
     quarantine = spark.read.parquet(f"{run}/staging/quarantine")
     assert sorted((r.seq, r.reason) for r in quarantine.collect()) == [(2, "null_gender"), (4, "null_gender")]
+    assert {r.seq: json.loads(r.payload) for r in quarantine.collect()}[4] == {
+        "patient_id": 4, "full_name": "Cy", "gender": None, "date_of_birth": None}
     stored = read_store(spark, f"{run}/store")
     assert sorted(r.id for r in stored.collect()) == ["1", "3"]
 
