@@ -173,12 +173,15 @@ def _unresolved_pairs(entries: DataFrame, own: DataFrame, groups: DataFrame) ->
 
     mixed = mixed.where(F.col("rows") > SMALL_COLUMN)
     mixed = mixed.select("gram", "main", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
-    rows = grouped.join(mixed, "gram").join(own, ["key", "n"])
+    rows = grouped.join(mixed, "gram")
+    multiplied_grams = rows.groupBy("key", "n").agg(F.collect_set("gram").alias("first"))
+    ordered = F.concat("first", F.array_except("grams", "first")).alias("grams")
+    rows = rows.join(own.join(multiplied_grams, ["key", "n"]).select("key", "n", ordered, F.size("first").alias("n_first")), ["key", "n"])
     block, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     # Left: rows outside the column's main group. Right: all rows. Every left block meets every right one.
     left = rows.where("component <> main").withColumn("i", block).withColumn("j", every).withColumn("left", F.lit(True))
     right = rows.withColumn("j", block).withColumn("i", every).withColumn("left", F.lit(False))
-    blocks = left.unionByName(right).select("gram", "i", "j", "left", "key", "n", "component", "grams")
+    blocks = left.unionByName(right).select("gram", "i", "j", "left", "key", "n", "component", "n_first", "grams")
     blocks = blocks.repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j")
     multiplied = blocks.mapInArrow(_multiply_blocks, "a long, n_a long, b long, n_b long")
     return listed.unionByName(multiplied).distinct()
@@ -192,7 +195,7 @@ def _multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     def multiply(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
         cuts = _block_cuts(table)
-        column = {c: table.column(c).to_numpy() for c in ("gram", "left", "key", "n", "component")}
+        column = {c: table.column(c).to_numpy() for c in ("gram", "left", "key", "n", "component", "n_first")}
         lists = table.column("grams").chunk(0)
         flat, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
         found = [np.empty((0, 4), np.int64)]
@@ -219,11 +222,20 @@ def _block_cuts(table: pa.Table) -> np.ndarray:
 
 
 def _block_pairs(rows: dict[str, np.ndarray], flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Pairs of a left and a right row that may be similar, listed only in the block of their first common n-gram."""
+    """Pairs of a left and a right row that may be similar, listed only in the first of their common columns that are multiplied.
+
+    Each row's n-grams begin with the ``n_first`` whose columns are multiplied. Small columns do not count here:
+    they leave out pairs by the place of the n-gram, so a pair that shares one may still be listed nowhere else.
+    """
     grams, column = np.unique(flat, return_inverse=True)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     left, right = np.flatnonzero(rows["left"]), np.flatnonzero(~rows["left"])
-    own = int(np.searchsorted(grams, rows["gram"][0]))
+    before = np.zeros(len(grams), bool)
+    before[column[np.arange(len(flat)) - bounds[:-1][row] < rows["n_first"][row]]] = True
+    before[np.searchsorted(grams, rows["gram"][0]) :] = False
+    # Number the earlier multiplied columns first, all others after them.
+    own = int(before.sum())
+    column = np.where(before, np.cumsum(before) - 1, own + np.cumsum(~before) - 1)[column]
     earlier, overlap = (np.zeros((len(left), len(right)), np.float32) for _ in range(2))
     for total, begin, end in ((earlier, 0, own), (overlap, own, len(grams))):
         for start in range(begin, end, BLOCK_COLUMNS):

@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from clinigrid.llm import ngram_join
-from clinigrid.llm.ngram_join import group_similar, keep_one_of_similar
+from clinigrid.llm.ngram_join import group_similar, keep_one_of_similar, shingle_hashes
 
 
 def _shingles(text):
@@ -48,6 +50,18 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert got == _groups(rows)
 
 
+def test_short_near_copies_that_share_a_phrase_with_many_texts(spark):
+    rng = random.Random(11)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    # The phrase comes first in the order of n-grams; with 16 copies of each text all n-grams count as frequent.
+    phrase = next(p for p in iter(lambda: words(5), None) if shingle_hashes(pa.array([p]))[0][0] < 1 << 58)
+    texts = [own + end for own in [f"{phrase} {words(3)}" for _ in range(40)] for end in ("", " " + words(1))]
+    rows = list(enumerate(texts * 16))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_similar(docs).collect()}
+    assert got == _groups(rows)
+
+
 def test_smallest_of_a_group_stays_and_empty_tables_pass(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(5, text, 1), (3, text, 2), (None, text, 3), (9, "x", 4)], "doc_id long, text string, n int")
