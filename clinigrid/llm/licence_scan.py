@@ -1,15 +1,17 @@
 """Licence scan: which licence templates a document carries.
 
-A passage (each line, and the whole text) is compared with every template by the
-Dice coefficient of their word bigrams, after normalising both: lower case,
-letters and digits only. Two sets can only be similar if their sizes are, so a
-passage is compared only with templates within the size bounds, and most
-passages with none.
+Any run of words in a document, over line breaks too, can be a licence passage. It
+is compared with the templates by the Dice coefficient of their word bigrams, after
+normalising both: lower case, letters and digits only. A passage that matches must
+share most bigrams of a template, so most documents are searched for none. In the
+others, a passage is tried from every shared bigram on, since one that begins or
+ends with any other only gets more similar without it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -66,47 +68,74 @@ TEMPLATES = {
 _WORD = re.compile(r"[^\W_]+")
 
 
-def word_bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of adjacent words after normalising; a single word has none."""
-    words = _WORD.findall(text.lower())
-    return frozenset(zip(words, words[1:]))
-
-
-def size_bounds(size: int, similarity: float) -> tuple[float, float]:
-    """The sizes that a set must have to reach this Dice coefficient with one of ``size``."""
-    return size * similarity / (2 - similarity), size * (2 - similarity) / similarity
+def bigrams(words: list[str]) -> list[tuple[str, str]]:
+    """Pairs of adjacent words; a single word has none."""
+    return list(zip(words, words[1:]))
 
 
 class LicenceMatcher:
-    """Templates by the sizes of passages they can match."""
+    """Finds passages that are similar to a template."""
 
     def __init__(self, templates: dict[str, list[str]], similarity: float = SIMILARITY):
         self.similarity = similarity
-        self.templates = [(name, word_bigrams(text)) for name, texts in sorted(templates.items()) for text in texts]
-        bounds = [size_bounds(len(grams), similarity) for _, grams in self.templates]
-        self.by_size: dict[int, list[tuple[str, frozenset]]] = {}
-        for (name, grams), (low, high) in zip(self.templates, bounds):
-            for size in range(max(1, int(low)), int(high) + 1):
-                self.by_size.setdefault(size, []).append((name, grams))
-
-    def match(self, passage: str) -> tuple[str, float] | None:
-        """The most similar template's licence and Dice coefficient, if it is similar enough; ties go by name."""
-        grams = word_bigrams(passage)
-        best = None
-        for name, template in self.by_size.get(len(grams), ()):
-            dice = 2 * len(grams & template) / (len(grams) + len(template))
-            if dice >= self.similarity and (best is None or dice > best[1]):
-                best = (name, dice)
-        return best
+        grams = [(name, frozenset(bigrams(_WORD.findall(text.lower())))) for name, texts in sorted(templates.items()) for text in texts]
+        self.templates = [(name, template) for name, template in grams if template]
+
+    def _passages(self, grams: list[tuple[str, str]], template: frozenset) -> Iterator[tuple[int, float, int, int]]:
+        """The most similar passage from each shared bigram on, if similar enough: bigrams shared, Dice coefficient, first and last place."""
+        # Bigrams that the template lacks, at most, in a passage that has all of the template's.
+        spare = 2 * len(template) * (1 - self.similarity) / self.similarity + 1e-9
+        for start in [i for i, gram in enumerate(grams) if gram in template]:
+            seen, shared, best = set(), 0, None
+            for end in range(start, len(grams)):
+                gram = grams[end]
+                if gram in seen:
+                    if gram == grams[start]:
+                        break  # The passage has the same bigrams without its first.
+                    continue
+                seen.add(gram)
+                if gram in template:
+                    shared += 1
+                    dice = 2 * shared / (len(seen) + len(template))
+                    if dice >= self.similarity and (best is None or dice > best[1]):
+                        best = (shared, dice, start, end)
+                elif len(seen) - shared > spare:
+                    break
+            if best:
+                yield best
+
+    def find(self, text: str) -> list[tuple[int, str, float]]:
+        """Line (from 1) where a passage begins, its licence and Dice coefficient, in the order of the text.
+
+        Where passages compete for the same words, the one that shares most
+        bigrams with its template counts, then the most similar; ties go by name.
+        """
+        words, line_ends = [], []
+        for line in text.lower().split("\n"):
+            words += _WORD.findall(line)
+            line_ends.append(len(words))
+        grams = bigrams(words)
+        present, passages = set(grams), []
+        for name, template in self.templates:
+            least = len(template) * self.similarity / (2 - self.similarity) - 1e-9
+            if len(present & template) >= least:
+                passages += [(-shared, -dice, name, a, b, template) for shared, dice, a, b in self._passages(grams, template)]
+        explained, found = bytearray(len(grams)), []
+        for _, dice, name, start, end, template in sorted(passages, key=lambda p: p[:5]):
+            own = [i for i in range(start, end + 1) if grams[i] in template]
+            if 2 * sum(explained[i] for i in own) < len(own):
+                found.append((start, name, -dice))
+                for i in own:
+                    explained[i] = 1
+        return [(bisect_right(line_ends, start) + 1, name, dice) for start, name, dice in sorted(found)]
 
 
 def find_licences(
     docs: DataFrame, text: str = "text", key: str = "doc_id", templates: dict[str, list[str]] | None = None, similarity: float = SIMILARITY
 ) -> DataFrame:
-    """One row for each passage that matches a licence: ``key``, ``line`` (from 1; 0 for the whole text), ``licence``, ``dice``.
+    """One row for each passage that matches a licence: ``key``, ``line`` (where it begins, from 1), ``licence``, ``dice``.
 
-    The whole text counts only where none of its lines matches. A null or empty
-    text matches nothing; repeated rows give repeated results.
+    A null or empty text matches nothing; repeated rows give repeated results.
     """
     given = TEMPLATES if templates is None else templates
     key_type = docs.schema[key].dataType.simpleString()
@@ -116,11 +145,7 @@ def find_licences(
         for batch in chunks(batches, "text"):
             rows, lines, names, scores = [], [], [], []
             for row, own in enumerate(batch.column("text").to_pylist()):
-                passages = (own or "").split("\n")
-                found = [(i, match) for i, passage in enumerate(passages, 1) if (match := matcher.match(passage))]
-                if not found and len(passages) > 1 and (match := matcher.match(own)):
-                    found = [(0, match)]
-                for line, (name, dice) in found:
+                for line, name, dice in matcher.find(own or ""):
                     rows.append(row)
                     lines.append(line)
                     names.append(name)
@@ -134,5 +159,5 @@ def find_licences(
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence notices in every line of every document."""
+    """Licence notices anywhere in every document."""
     return find_licences(spark.read.parquet(f"{tables_dir}/documents.parquet"))

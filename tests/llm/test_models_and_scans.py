@@ -2,11 +2,12 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from clinigrid.llm.licence_scan import find_licences
+from clinigrid.llm.licence_scan import TEMPLATES, find_licences
 from clinigrid.llm.line_templates import drop_recurring_lines
 from clinigrid.llm.pii_surrogates import replace_personal_data
 from clinigrid.llm.projection_forest import nearest_neighbours
@@ -72,6 +73,16 @@ def test_licences_are_found_in_any_case_and_punctuation(spark):
     assert {(r.doc_id, r.line, r.licence) for r in found} == {(0, 2, "MIT"), (1, 1, "CC-BY-NC-4.0")}
 
 
+def test_licences_are_found_over_line_breaks_and_within_long_lines(spark):
+    prose = " ".join(f"word{i} of the story" for i in range(300))
+    mit, mpl = TEMPLATES["MIT"][-1], TEMPLATES["MPL-2.0"][0]
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(mit, 70))
+    gpl = "This work is licensed under the GNU General Public License,\nversion 3."
+    texts = [f"{prose}\n{wrapped}\n{prose}", f"{prose} {mpl} {prose} Licensed under CC BY 4.0. {prose}", f"{prose}\n{gpl}\n{prose}", prose]
+    found = find_licences(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert sorted((r.doc_id, r.line, r.licence) for r in found) == [(0, 2, "MIT"), (1, 1, "CC-BY-4.0"), (1, 1, "MPL-2.0"), (2, 2, "GPL-3.0-only")]
+
+
 def test_recurring_lines_go_with_their_variable_fields(spark):
     rows = [(i, f"own {'abcdefghijklmnop'[i]} text\n\nPage {i} of 20 printed for user{i}") for i in range(15)] + [(20, None), (21, "")]
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
