@@ -111,19 +111,20 @@ def smoothed_targets(members: DataFrame, n: int, power: float = SMOOTHING) -> li
     return [r / (sum(raised) or 1.0) for r in raised]
 
 
-def inclusion(members: DataFrame, steps: list[list[float]], key: str) -> Column:
-    """Whether a row is drawn: with the probability of its rate over the highest rate, by the hash of its key.
+def copies(steps: list[list[float]], key: str) -> Column:
+    """How often a row is drawn: the whole part of its rate, and once more with the probability of the rest, by the hash of its key.
 
-    No row is drawn twice, so the total shrinks, but the domains' shares are those of the rates.
+    A row with a rate of 1 or more is never lost, and the expected token totals are the fitted ones.
     """
-    highest = members.agg(F.max(rate(steps)).alias("top")).first()["top"] or 1.0
     draw = F.pmod(F.xxhash64(F.lit("mix"), F.col(key)), F.lit(1 << 31)) / F.lit(float(1 << 31))
-    return draw < rate(steps) / F.lit(highest)
+    whole = F.floor(rate(steps))
+    return (whole + (draw < rate(steps) - whole).cast("int")).cast("int")
 
 
 def mix_documents(docs: DataFrame, domain: str, targets: dict[str, float] | None = None, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, columns as they were, drawn so that the domains' token totals are in the target shares.
 
+    The total stays about as it is: rows of domains that gain may come several times.
     Without ``targets`` they are the smoothed own shares. A domain that ``targets`` does not name gets none.
     Where no row carries a domain, all rows stay.
     """
@@ -134,20 +135,21 @@ def mix_documents(docs: DataFrame, domain: str, targets: dict[str, float] | None
     members = stage(with_posteriors(packed.select("key", "text"), model).drop("text"), "mixing")
     names = domain_names(model)
     wanted = smoothed_targets(members, len(names)) if targets is None else [targets.get(d, 0.0) for d in names]
-    drawn = inclusion(members, fit_rates(members, wanted), "key")
-    return with_posteriors(packed, model).where(drawn).select("row.*")
+    drawn = with_posteriors(packed, model).select("row", copies(fit_rates(members, wanted), "key").alias("copies"))
+    return drawn.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*")
 
 
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document its tokens, its posterior for each language, the fitted rate and whether it is drawn."""
+    """For every document its tokens, its posterior for each language, the fitted rate, whether it is drawn and how often."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
     model = fit_domains(docs, "lang")
     if model is None:
-        return docs.select("doc_id", F.lit(None).cast("map<string,double>").alias("posteriors"), F.lit(0.0).alias("tokens"), F.lit(1.0).alias("rate"), F.lit(True).alias("drawn"))
+        return docs.select("doc_id", F.lit(None).cast("map<string,double>").alias("posteriors"), F.lit(0.0).alias("tokens"), F.lit(1.0).alias("rate"), F.lit(True).alias("drawn"), F.lit(1).alias("copies"))
     members = stage(with_posteriors(docs.select("doc_id", "text"), model).drop("text"), "mixing")
     names = domain_names(model)
     steps = fit_rates(members, smoothed_targets(members, len(names)))
     labelled = F.map_from_arrays(F.array(*map(F.lit, names)), F.col("posteriors"))
+    often = copies(steps, "doc_id")
     return members.select(
-        "doc_id", labelled.alias("posteriors"), "tokens", rate(steps).alias("rate"), inclusion(members, steps, "doc_id").alias("drawn")
+        "doc_id", labelled.alias("posteriors"), "tokens", rate(steps).alias("rate"), (often > 0).alias("drawn"), often.alias("copies")
     )

@@ -47,10 +47,20 @@ def test_mixing_keeps_rows_whole(spark):
     docs = spark.createDataFrame(rows, SCHEMA + ", lang string")
     mixed = mix_documents(docs, "lang", {"en": 0.5, "de": 0.5}).collect()
     counts = {lang: sum(r.lang == lang for r in mixed) for lang in ("en", "de")}
-    assert set(map(tuple, mixed)) <= set(rows) and counts["de"] >= 45 and 25 <= counts["en"] <= 80
+    assert set(map(tuple, mixed)) <= set(rows) and all(85 <= n <= 115 for n in counts.values())
     assert mix_documents(docs.limit(0), "lang").collect() == []
 
 
+def test_a_small_domain_costs_the_others_no_rows(spark):
+    words = {"en": "the and of", "de": "der und das", "fr": "le et la"}
+    rows = [(i, f"{words[lang]} {i}", lang) for i, lang in enumerate(["en"] * 300 + ["de"] * 300 + ["fr"] * 6)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", lang string")
+    mixed = mix_documents(docs, "lang", {"en": 0.45, "de": 0.5, "fr": 0.05}).collect()
+    counts = {lang: sum(r.lang == lang for r in mixed) for lang in words}
+    assert {r.doc_id for r in mixed} >= set(range(300, 606))
+    assert all(abs(counts[lang] - n) <= 15 for lang, n in {"en": 273, "de": 303, "fr": 30}.items())
+
+
 def test_neighbours_reach_the_recall(spark):
     points = np.random.default_rng(2).normal(size=(1500, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
