@@ -4,7 +4,8 @@ A fixed-depth tree sorts lines by their number of tokens and their first tokens,
 with any token that holds a digit as a variable field. The lines that meet in a
 leaf are merged into templates: a line joins the most similar template, and tokens
 that differ become variable fields. A template found in many documents is
-boilerplate: its lines are dropped from all documents but the first.
+boilerplate: its lines are dropped from all documents but the first. A line that is
+repeated word for word is dropped from the second document on, unless it is short.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LEADING_TOKENS = 4
 SIMILARITY = 0.6
 #: A template in at least this many documents recurs.
 RECURRING_FROM = 10
+#: Lines with fewer characters, without the space around them, are short: they recur by chance, so only their template counts.
+SHORT_LINE = 20
 VARIABLE = "<*>"
 
 
@@ -94,13 +97,23 @@ def _templates(leaf: pa.Table) -> pa.Table:
     return pa.table({"leaf": leaf.column("leaf"), "line": leaf.column("line"), "template": pa.array(chosen, pa.int32())})
 
 
+def _exact_repeats(rows: DataFrame) -> DataFrame:
+    """``key`` and ``number`` of every line, short ones aside, that a document with a smaller key has too."""
+    lines = rows.select("key", F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
+    lines = lines.where(F.col("line").rlike(rf"(?sU)\S.{{{SHORT_LINE - 2},}}\S"))
+    lines = stage(lines.select("key", "number", F.unhex(F.md5("line")).alias("digest")), "line-digests")
+    holders = lines.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    repeated = stage(holders.where("first <> last").select("digest", "first"), "repeated-lines")
+    return join_small_or_shuffled(lines, repeated, "digest", "inner").where("key <> first").select("key", "number")
+
+
 def drop_recurring_lines(
     docs: DataFrame, text: str = "text", key: str = "doc_id", recurring_from: int = RECURRING_FROM
 ) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and their number in ``n_dropped`` (replacing such a column).
 
-    A line stays in the document with the smallest key among those that hold its
-    template. Blank lines always stay. Null texts stay null. Rows without a key
+    A line stays in the document with the smallest key among those that hold it,
+    or its template if that is in ``recurring_from`` documents or more. Blank lines always stay. Null texts stay null. Rows without a key
     keep all lines; rows that share a key count as one document.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
@@ -114,6 +127,7 @@ def drop_recurring_lines(
     documents = placed.select("leaf", "template", "key").distinct().groupBy("leaf", "template")
     recurring = documents.agg(F.count("*").alias("n"), F.min("key").alias("first")).where(F.col("n") >= recurring_from)
     dropped = placed.join(recurring, ["leaf", "template"]).where("key <> first")
+    dropped = dropped.select("key", "number").unionByName(_exact_repeats(rows))
     dropped = stage(dropped.groupBy("key").agg(F.collect_set("number").alias("numbers")), "dropped-lines")
 
     packed = docs.select(F.col(key).cast("long").alias("key"), F.struct(*docs.columns).alias("row"))

@@ -100,6 +100,13 @@ def test_recurring_lines_go_with_their_variable_fields(spark):
     assert all(got[i] == (rows[i][1].rsplit("\n", 1)[0], 1) for i in range(1, 15))
 
 
+def test_exact_repeats_go_from_the_second_document_on(spark):
+    line = "The library opens at 9 on weekdays."
+    texts = [f"first\n{line}\nYes.", f"{line}\n{line}\nYes.", f"{line[:-1]}!\n{' ' * 30}", f"\t{' ' * 30}\n{' ' * 30}"]
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.n_dropped) for r in got} == {0: (texts[0], 0), 1: ("Yes.", 2), 2: (texts[2], 0), 3: (texts[3], 0)}
+
+
 def test_surrogates_keep_format_and_identity(spark):
     text = "Write to ann.7@mail.example.com or +1 (017) 555-7713, 10.1.2.3; Frau Schmidt and Herr Schmidt, г-жа Иванова. 4929348385146306"
     rows = [(1, text), (2, "again ann.7@mail.example.com"), (3, None), (4, "no data"), (None, "10.1.2.3")]
