@@ -27,15 +27,19 @@ def parse(text: Column) -> Column:
     return F.when(item.isNotNull() & entry.isNotNull(), F.try_parse_json(text))
 
 
-def number_text(text: Column, key: str, value: Column) -> Column:
-    """The digits of the number ``value`` as they stand in ``text`` under ``key`` (``1.50``, ``1e2``).
+# A number outside of strings, and all that stands between it and the number before it.
+_NUMBER = r'(?s)\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+_MARK = "number:"
 
-    A VARIANT keeps the number but not how it was written.
+
+def written(text: Column, path: str) -> Column:
+    """The value at ``path`` as it stands in the JSON object ``text``, without spaces between its parts.
+
+    Keys keep their order and numbers their digits (``1.50``, ``1e2``), which
+    parsers rewrite. So numbers pass through the parser as marked strings.
     """
-    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'), F.lit(1))
-    number = F.try_variant_get(value, "$", "double")
-    same = F.filter(written, lambda w: w.cast("double") == number)
-    return F.coalesce(F.get(same, F.lit(0)), F.try_variant_get(value, "$", "string"))
+    marked = F.regexp_replace(text, F.lit(_NUMBER), F.lit(rf'$1"\\u0001{_MARK}$2"'))
+    return F.regexp_replace(F.get_json_object(marked, path), rf'"?(?:\\u0001|\x01){_MARK}([^"]*)"?', "$1")
 
 
 def starts_as_object(text: Column) -> Column:
@@ -69,14 +73,15 @@ def is_number(value: Column) -> Column:
     return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
-def render(value: Column, absent: str = ABSENT_TEXT, null: str = NULL_TEXT) -> Column:
-    """Text of a VARIANT field: ``absent`` when missing, ``null`` for JSON null,
-    a string as it is, any other value as compact JSON (``true``, ``1.5``)."""
+def render(text: Column, variant: Column, path: str, absent: str = ABSENT_TEXT, null: str = NULL_TEXT) -> Column:
+    """The field at ``path`` of ``text`` (parsed: ``variant``) as text: ``absent`` when missing, ``null`` for
+    JSON null, a string as it is, any other value as compact JSON (``true``, ``1.50``)."""
+    value = field(variant, path)
     return (
         F.when(value.isNull(), F.lit(absent))
         .when(F.is_variant_null(value), F.lit(null))
         .when(kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
+        .otherwise(written(text, path))
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from clinigrid.functions.text import DEFAULT_INSTRUCTIONS, FALLBACK_ANSWER, prompt_text
+from clinigrid.functions.text import DEFAULT_INSTRUCTIONS, FALLBACK_ANSWER, first_line, prompt_text
 
 # Generation limit passed to the generator, in tokens.
 MAX_LENGTH = 256
@@ -49,17 +49,19 @@ def build_prompts(contexts: DataFrame, question_texts: DataFrame,
     )
 
 
+def extractive_answers(contexts: DataFrame) -> DataFrame:
+    """``(question_id, answer)``: the first line of each ``context``, or the fallback phrase when it is empty."""
+    answer = F.when(F.col("context") == "", F.lit(FALLBACK_ANSWER)).otherwise(first_line(F.col("context")))
+    return contexts.select("question_id", answer.alias("answer"))
+
+
 def extractive_generator() -> Callable[[list[str], int], list[str]]:
     """Offline stand-in generator: the first context line of each prompt, or the fallback phrase."""
     marker, end = "\nContext:\n", "\n\nQuestion:\n"
 
     def generate(prompts: list[str], max_length: int) -> list[str]:
-        out = []
-        for prompt in prompts:
-            start = prompt.find(marker)
-            context = prompt[start + len(marker):prompt.rfind(end)] if start >= 0 else ""
-            out.append(context.split("\n", 1)[0] if context else FALLBACK_ANSWER)
-        return out
+        rests = [prompt.partition(marker)[2] for prompt in prompts]
+        return [FALLBACK_ANSWER if not rest or rest.startswith(end) else rest.split("\n", 1)[0] for rest in rests]
 
     return generate
 

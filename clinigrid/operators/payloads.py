@@ -44,7 +44,7 @@ def validate_payloads(arrivals: DataFrame, payload: str = "payload") -> DataFram
         F.when(
             F.col("reason").isNull(),
             F.when(
-                J.is_number(F.col("_id_value")), J.number_text(F.col(payload), "id", F.col("_id_value"))
+                J.is_number(F.col("_id_value")), J.written(F.col(payload), "$.id")
             ).otherwise(F.try_variant_get(F.col("_id_value"), "$", "string")),
         ).alias("id"),
         "reason",

@@ -132,20 +132,20 @@ def similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similarity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.similarity_join(
-        question_vectors(spark, tables_dir), record_vectors(spark, tables_dir), K
-    ).drop("text")
+        question_vectors(spark, tables_dir), record_vectors(spark, tables_dir), K, payload=None
+    )
 
 
 def similarity_join_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.similarity_join(
-        question_vectors(spark, tables_dir), record_vectors(spark, tables_dir), K, by="tenant_id"
-    ).drop("text")
+        question_vectors(spark, tables_dir), record_vectors(spark, tables_dir), K, by="tenant_id", payload=None
+    )
 
 
 def approx_similarity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.approx_similarity_join(
-        question_vectors(spark, tables_dir), record_vectors(spark, tables_dir), K
-    ).drop("text")
+        question_vectors(spark, tables_dir), record_vectors(spark, tables_dir), K, payload=None
+    )
 
 
 def retrieval_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,10 +163,8 @@ def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extractive_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers of the offline stand-in generator, run through the generation path."""
-    return answering.generate_answers(
-        build_prompts(spark, tables_dir), answering.extractive_generator
-    ).select("question_id", "answer")
+    """``(question_id, answer)``: the first line retrieved for every question, or the fallback phrase."""
+    return answering.extractive_answers(assemble_context(spark, tables_dir))
 
 
 def answer_questions(spark: SparkSession, tables_dir: str, generator_factory=answering.extractive_generator) -> DataFrame:
@@ -203,7 +201,7 @@ def retrieve_for_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("question_id", "embedding", F.lit(encoder.encoder_id).alias("encoder_id"))
     asked.write.parquet(f"{out}/questions")
     qs = spark.read.parquet(f"{out}/questions")
-    return neighbours.similarity_join(qs, docs, K).drop("text")
+    return neighbours.similarity_join(qs, docs, K, payload=None)
 
 
 def trigram_encoder(dim: int = V.HASH_DIM):

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import glob
 import json
+import math
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from clinigrid import schemas
+from clinigrid.functions import text
 from clinigrid.functions import vectors as V
-from clinigrid.operators import fhir, ingest, neighbours, payloads, quality, records, vector_table
+from clinigrid.operators import answering, fhir, ingest, neighbours, payloads, quality, records, vector_table
 from clinigrid.plans import arrivals, hospital, retrieval
 from clinigrid.plans.store_ingest import ingest_into_store, seed_store
 from clinigrid.session import workspace
@@ -183,6 +185,8 @@ def test_patient_fields_tell_absent_from_null(spark):
         ('{"name":[]}', (None, None, None, "bad_name")),
         ('{"name":"Ann"}', (None, None, None, "bad_name")),
         ('{"name":["Ann"]}', (None, None, None, "bad_name")),
+        ('{"name":[{"text":[1, 2.0]}],"gender":{"b": 1, "a": 2.50, "c": "x 5.0 \\" y"},"birthDate":1e2}',
+         ("[1,2.0]", '{"b":1,"a":2.50,"c":"x 5.0 \\" y"}', "1e2", None)),
         ("[1]", (None, None, None, "bad_resource")),
         ("{not json", (None, None, None, "bad_resource")),
     ]
@@ -274,6 +278,16 @@ def test_answers_are_first_context_line_or_fallback(spark, small):
         assert "\nContext:\n" + r.context + "\n\nQuestion:\n" in r.prompt
 
 
+def test_stand_in_answers_with_the_first_line_whatever_the_question_holds(spark):
+    # Contexts and questions made up for the test.
+    cases = [("", "Who?\n\nQuestion:\nWhat?"), ("Ann\nfemale", "x\n\nQuestion:\n"), ("", None), ("\nAnn", "y")]
+    want = [text.FALLBACK_ANSWER, "Ann", text.FALLBACK_ANSWER, ""]
+    rows = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "question_id long, context string, question string")
+    assert [r.answer for r in answering.extractive_answers(rows).orderBy("question_id").collect()] == want
+    prompts = answering.build_prompts(rows.drop("question"), rows).orderBy("question_id").collect()
+    assert answering.extractive_generator()([r.prompt for r in prompts], 9) == want
+
+
 def test_load_returns_rows_built_by_the_encoder(spark, medium):
     path = f"{_folder()}/vectors"
     same = retrieval.record_vectors(spark, medium).filter(F.col("encoder_id") == retrieval.TEXT_ENCODER_ID)
@@ -294,6 +308,8 @@ def test_payload_must_be_one_json_value_and_numeric_ids_stay_as_written(spark):
         '{"id":"a"},{"id":"b"}': (None, "malformed_json"), '{"id":"a"}}': (None, "malformed_json"),
         '{"id":1.0}': ("1.0", None), '{"x":{"id":2},"id": 1.50 }': ("1.50", None), '{"id":1e2}': ("1e2", None),
         '{"id":-7}': ("-7", None), ' {"id":"1.0"} ': ("1.0", None),
+        '{"link":{"id":1.0},"id":1}': ("1", None), '{"a":"\\"id\\": 2.0","id":2}': ("2", None),
+        '{"x":{"id":12345678901234567890},"id":12345678901234567891}': ("12345678901234567891", None),
     }
     rows = spark.createDataFrame([(t,) for t in texts], "payload string")
     assert {r.payload: (r.id, r.reason) for r in payloads.validate_payloads(rows).collect()} == texts
@@ -443,8 +459,12 @@ def test_blocked_join_equals_brute_force_with_a_hot_tenant(spark):
     docs.append(("hot", "short", [1.0] * (dim - 1), "e"))       # wrong length: never a candidate
     docs.append(("hot", "none", None, "e"))
     docs.append(("hot", "other", [0.5] * dim, "f"))             # another encoder
-    questions = [(j, ["hot", "t1", "t2", "nobody"][j % 4], [float(x) for x in rng.standard_normal(dim).astype(np.float32)], "e")
+    docs += [("few", f"bad{i}", [bad] + [0.0] * (dim - 1), "e") for i, bad in enumerate((float("nan"), float("inf"), None))]
+    docs.append(("few", "good", [9.0] * dim, "e"))              # the only usable record of its tenant
+    docs += [(tenant, f"tie{i}", [0.1] * dim, "e") for i, tenant in enumerate(("", None, "", None))]
+    questions = [(j, ["hot", "t1", "few", "nobody"][j % 4], [float(x) for x in rng.standard_normal(dim).astype(np.float32)], "e")
                  for j in range(12)]
+    questions += [(20, "hot", [float("nan")] * dim, "e"), (21, "hot", [0.1] * dim, "e")]
     d = spark.createDataFrame(docs, "tenant_id string, id string, embedding array<float>, encoder_id string")
     q = spark.createDataFrame(questions, "question_id long, tenant_id string, embedding array<float>, encoder_id string")
 
@@ -455,21 +475,23 @@ def test_blocked_join_equals_brute_force_with_a_hot_tenant(spark):
             for t, i, dv, e in docs:
                 if e != enc or dv is None or len(dv) != len(qv) or (by_tenant and t != tenant):
                     continue
+                if not all(x is not None and math.isfinite(x) for x in [*dv, *qv]):
+                    continue
                 total = 0.0
                 for a, b in zip(qv, dv):
                     total += (float(np.float32(a)) - float(np.float32(b))) ** 2
-                cands.append((round(total, 6), t, i))
-            for rank, (dist, t, i) in enumerate(sorted(cands)[:2], start=1):
-                out.append((qid, rank, t, i, dist))
-        return sorted(out)
+                cands.append((round(total, 6), t is not None, t or "", i))
+            for rank, (dist, named, t, i) in enumerate(sorted(cands)[:2], start=1):
+                out.append((qid, rank, t if named else None, i, dist))
+        return sorted(out, key=lambda hit: hit[:2])
 
     for by in (None, "tenant_id"):
         hits = neighbours.nearest_in_cells(
             q.withColumn("_by", F.col("tenant_id")) if by else q,
             d.withColumn("_by", F.col("tenant_id")) if by else d,
             ["encoder_id", "_by"] if by else ["encoder_id"], 2, None, question_block=2, document_block=5)
-        got = sorted((r.question_id, r.rank, r.tenant_id, r.id, round(r.distance, 6))
-                     for r in neighbours.rank_hits(hits, 2).collect())
+        got = sorted(((r.question_id, r.rank, r.tenant_id, r.id, round(r.distance, 6))
+                      for r in neighbours.rank_hits(hits, 2).collect()), key=lambda hit: hit[:2])
         assert got == brute(by is not None)
 
 
