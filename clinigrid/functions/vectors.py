@@ -54,18 +54,23 @@ def let(value: Column, body) -> Column:
 
 
 def bucket_counts(text: Column, dim: int = HASH_DIM) -> Column:
-    """Count vector of the text's token buckets (feature hashing), as doubles; NULL for NULL text."""
-    buckets = F.transform(hash_tokens(text), lambda t: token_bucket(t, dim))
-    return F.when(
-        text.isNotNull(),
-        let(
-            buckets,
-            lambda bs: F.transform(
-                F.sequence(F.lit(0), F.lit(dim - 1)),
-                lambda i: F.size(F.filter(bs, lambda b: b == i)).cast("double"),
-            ),
-        ),
+    """Count vector of the text's token buckets (feature hashing), as doubles; NULL for NULL text.
+
+    The buckets are sorted together with one end mark for each possible bucket,
+    so a bucket's count is the distance between two marks.  Time grows with the
+    text and not with the text times ``dim``.
+    """
+    buckets = F.transform(hash_tokens(text), lambda t: token_bucket(t, dim) * 2)
+    marks = F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(dim - 1).cast("bigint")), lambda i: i * 2 + 1)
+    places = let(
+        F.sort_array(F.concat(buckets, marks)),
+        lambda xs: F.filter(F.transform(xs, lambda x, i: F.when(x % 2 == 1, i)), lambda i: i.isNotNull()),
+    )
+    counts = let(
+        places,
+        lambda ps: F.transform(ps, lambda p, i: (p - F.coalesce(F.get(ps, i - 1), F.lit(-1)) - 1).cast("double")),
     )
+    return F.when(text.isNotNull(), counts)
 
 
 def normalise(counts: Column) -> Column:

@@ -213,3 +213,23 @@ WHERE r.status = 'duplicate' AND b.payload IS DISTINCT FROM h.resource
 STORED_ENVELOPES_SQL = "SELECT resource_type, id, tenant_id, resource FROM stored_resources"
 
 STORED_PATIENTS_SQL = "SELECT id, tenant_id, resource FROM stored_resources WHERE resource_type = 'patient'"
+
+# Every version of a resource: a body that differs from the one before it within its key.
+RESOURCE_VERSIONS_SQL = (
+    "WITH" + _checked(True) + """
+bodies AS (
+    SELECT resource_type, tenant_id, id, CAST(NULL AS BIGINT) AS seq, resource FROM stored_resources
+    UNION ALL
+    SELECT resource_type, tenant_id, id_text, seq, payload FROM checked WHERE reason IS NULL
+),
+compared AS (
+    SELECT *, row_number() OVER sent AS place, lag(resource) OVER sent AS before FROM bodies
+    WINDOW sent AS (PARTITION BY resource_type, tenant_id, id ORDER BY seq NULLS FIRST)
+)
+SELECT resource_type, tenant_id, id, CAST(row_number() OVER sent AS INT) AS version, seq AS from_seq,
+       lead(seq) OVER sent AS to_seq, resource
+FROM compared
+WHERE place = 1 OR resource IS DISTINCT FROM before
+WINDOW sent AS (PARTITION BY resource_type, tenant_id, id ORDER BY seq NULLS FIRST)
+"""
+)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clinigrid.functions import vectors as V
 from clinigrid.functions.text import export_block
-from clinigrid.operators import answering, neighbours, records, vector_table
+from clinigrid.operators import answering, clinical, neighbours, records, vector_table
 from clinigrid.session import run_folder
 from clinigrid.sources.tables import read_table
 
@@ -96,6 +96,25 @@ def index_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_table.build_vector_table(docs, vector_table.HashingEncoder(), f"{out}/vectors")
 
 
+def link_records_to_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whose patient each stored visit and lab result names: its own hospital's, another's, or nobody's."""
+    store = read_table(spark, tables_dir, "stored_resources").select("resource_type", "id", "tenant_id", "resource")
+    return clinical.link_records_to_patients(store).drop("resource")
+
+
+def index_clinical_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Render, embed and persist every stored visit and lab result with its patient's name; returns the table.
+
+    Rejected resources are written beside the table with their reason.
+    """
+    out = run_folder(spark, "clinical-index")
+    store = read_table(spark, tables_dir, "stored_resources").select("resource_type", "id", "tenant_id", "resource")
+    docs, rejects = clinical.render_clinical_records(store)
+    rejects.write.parquet(f"{out}/rejects")
+    key = ["resource_type", *vector_table.DOCUMENT_KEY]
+    return vector_table.build_vector_table(docs, vector_table.HashingEncoder(), f"{out}/vectors", key)
+
+
 def build_vector_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the delivered records' vectors with the hashing encoder into a new table."""
     docs = record_vectors(spark, tables_dir).select("tenant_id", "id", "text").distinct()

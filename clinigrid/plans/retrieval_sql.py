@@ -104,6 +104,53 @@ PATIENT_VECTOR_TABLE_SQL = (
     "FROM patient_documents"
 )
 
+# Stored visits and lab results with the patient they name and whose patient that is.
+_LINKED_RECORDS_CTE = """
+records AS (
+    SELECT *, COALESCE(json_valid(resource), FALSE) AND NOT EXISTS (
+               SELECT 1 FROM json_tree(CASE WHEN json_valid(resource) THEN resource ELSE '{}' END) t
+               WHERE t.parent IS NOT NULL GROUP BY t.parent, t.key HAVING count(*) > 1
+           ) AND json_type(CASE WHEN json_valid(resource) THEN resource END) = 'OBJECT' AS readable
+    FROM stored_resources WHERE resource_type IN ('encounter', 'observation')
+),
+named AS (
+    SELECT *, CASE WHEN readable AND json_type(resource, '$.subject.reference') = 'VARCHAR'
+                   THEN json_extract_string(resource, '$.subject.reference') END AS reference
+    FROM records
+),
+linked AS (
+    SELECT n.*, CASE WHEN starts_with(reference, 'Patient/') AND reference <> 'Patient/None'
+                     THEN substr(reference, 9) END AS patient_id,
+           CASE WHEN NOT COALESCE(starts_with(reference, 'Patient/') AND reference <> 'Patient/None', FALSE) THEN 'no_patient'
+                WHEN p.id IS NULL THEN 'unknown_patient'
+                WHEN p.tenant_id = n.tenant_id THEN 'own_patient'
+                ELSE 'other_tenant' END AS status
+    FROM named n LEFT JOIN stored_resources p ON p.resource_type = 'patient' AND 'Patient/' || p.id = reference
+)
+"""
+
+LINKED_RECORDS_SQL = "WITH" + _LINKED_RECORDS_CTE + "SELECT resource_type, id, tenant_id, patient_id, status FROM linked"
+
+
+def _lines(*fields: tuple[str, str]) -> str:
+    return " || ".join(f"'{label}: ' || {_render(path)} || {_NL}" for label, path in fields)
+
+
+CLINICAL_VECTOR_TABLE_SQL = (
+    "WITH" + PATIENT_FIELDS_CTE + "," + _LINKED_RECORDS_CTE + f"""
+SELECT resource_type, tenant_id, id, text, {hashing_embedding('text')} AS embedding, 'hash-384' AS encoder_id
+FROM (
+    SELECT r.resource_type, r.tenant_id, r.id,
+           'Patient Name: ' || COALESCE(f.name, 'Unknown') || {_NL} || CASE r.resource_type WHEN 'encounter'
+           THEN {_lines(("Visit Date", "$.period.start"), ("Diagnosis", "$.reasonCode[0].text"),
+                        ("Doctor", "$.serviceProvider.display"))}
+           ELSE {_lines(("Test Date", "$.effectiveDateTime"), ("Test", "$.code.text"), ("Result", "$.valueString"))} END AS text
+    FROM linked r LEFT JOIN patient_fields f ON r.status = 'own_patient' AND f.id = r.patient_id
+    WHERE readable
+)
+"""
+)
+
 # Squared Euclidean distance in double, rounded to 6 places.
 _DISTANCE = (
     "round(list_sum(list_transform(generate_series(1, len(q.embedding)), "

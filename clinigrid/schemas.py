@@ -68,8 +68,7 @@ STORED_RESOURCES_DDL = (
     "id string, resource_type string, tenant_id string, resource string, stored_at timestamp"
 )
 
-# Persisted vector table.
-VECTORS_DDL = "tenant_id string, id string, text string, embedding array<float>, encoder_id string"
+# Question embeddings and texts.
 QUESTION_VECTORS_DDL = (
     "question_id bigint, tenant_id string, embedding array<float>, encoder_id string"
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinigrid.plans import arrivals, arrivals_sql, hospital, hospital_sql, quality, quality_sql, retrieval, retrieval_sql, store
+from clinigrid.plans import arrivals, arrivals_sql, hospital, hospital_sql, quality, quality_sql, retrieval, retrieval_sql, store, timelines
 from table_checks import assert_same_rows, duck
 
 # (job, reference SQL, columns holding JSON text compared as parsed JSON with key order)
@@ -39,6 +39,7 @@ CASES = {
     "receipt_counts": (arrivals.receipt_counts, arrivals_sql.ARRIVAL_RECEIPT_COUNTS_SQL, ()),
     "tenant_store_summary": (arrivals.tenant_store_summary, arrivals_sql.TENANT_STORE_SUMMARY_SQL, ()),
     "ignored_updates": (arrivals.ignored_updates, arrivals_sql.IGNORED_UPDATES_SQL, ()),
+    "resource_history": (arrivals.resource_history, arrivals_sql.RESOURCE_VERSIONS_SQL, ()),
     "tenant_collisions": (arrivals.tenant_collisions, arrivals_sql.TENANT_COLLISIONS_SQL, ()),
     "write_resources": (store.write_resources, arrivals_sql.STORED_ENVELOPES_SQL, ()),
     "scan_resources": (store.scan_resources, arrivals_sql.STORED_PATIENTS_SQL, ()),
@@ -49,12 +50,16 @@ CASES = {
     "duplicate_registrations": (quality.duplicate_registrations, quality_sql.DUPLICATE_REGISTRATIONS_SQL, ()),
     "assign_serial_ids": (quality.assign_serial_ids, quality_sql.SERIAL_IDS_SQL, ()),
     "schema_by_table": (quality.schema_by_table, quality_sql.SCHEMA_BY_TABLE_SQL, ()),
+    "patient_timelines": (timelines.patient_timelines, timelines.PATIENT_TIMELINES_SQL, ()),
+    "match_labs_to_visits": (timelines.match_labs_to_visits, timelines.LABS_WITH_VISITS_SQL, ()),
     "patient_fields": (retrieval.patient_fields, retrieval_sql.PATIENT_FIELDS_SQL, ()),
     "render_patient_records": (retrieval.render_patient_records, retrieval_sql.PATIENT_DOCUMENTS_SQL, ()),
     "document_count": (retrieval.document_count, retrieval_sql.PATIENT_DOCUMENT_COUNT_SQL, ()),
     "export_patient_text": (retrieval.export_patient_text, retrieval_sql.PATIENT_EXPORT_BLOCKS_SQL, ()),
     "index_patient_records": (retrieval.index_patient_records, retrieval_sql.PATIENT_VECTOR_TABLE_SQL, ()),
     "build_vector_table": (retrieval.build_vector_table, retrieval_sql.RECORD_VECTOR_TABLE_SQL, ()),
+    "link_records_to_patients": (retrieval.link_records_to_patients, retrieval_sql.LINKED_RECORDS_SQL, ()),
+    "index_clinical_records": (retrieval.index_clinical_records, retrieval_sql.CLINICAL_VECTOR_TABLE_SQL, ()),
     "embed_texts": (retrieval.embed_questions, retrieval_sql.QUESTION_EMBEDDINGS_SQL, ()),
     "dedupe_record_vectors": (retrieval.dedupe_record_vectors, retrieval_sql.DISTINCT_RECORD_VECTORS_SQL, ()),
     "check_vector_table": (retrieval.check_vector_table, retrieval_sql.VECTOR_PROBLEMS_SQL, ()),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clinigrid import schemas
 from clinigrid.functions import text
 from clinigrid.functions import vectors as V
-from clinigrid.operators import answering, fhir, ingest, neighbours, payloads, quality, records, vector_table
+from clinigrid.operators import answering, clinical, fhir, history, ingest, neighbours, payloads, quality, records, vector_table
+from clinigrid.operators.ordered import scan_in_order
 from clinigrid.plans import arrivals, hospital, retrieval
 from clinigrid.plans.store_ingest import ingest_into_store, seed_store
 from clinigrid.session import workspace
@@ -549,3 +550,66 @@ def test_rejected_payloads_are_written_with_their_reason(spark, tables):
     kept = spark.read.parquet(folder)
     assert "payload" in kept.columns
     assert sorted(map(str, kept.select("seq", "reason").collect())) == sorted(map(str, rejected.select("seq", "reason").collect()))
+
+
+def test_ordered_scan_equals_brute_force_over_range_borders(spark):
+    # Made-up rows; one group holds most of them and a NULL group some.
+    rows = [(None if i % 11 == 0 else 7 if i % 3 else i % 5, i, None if i % 4 else f"v{i}") for i in range(400)]
+    df = spark.createDataFrame(rows, "ref int, at int, value string").repartition(5)
+    got = scan_in_order(df, ["ref"], [F.col("at").desc()], "n", ["value"], ["at"], ["value"])
+    assert got.columns == ["ref", "at", "value", "n", "previous_value", "following_at", "latest_value"]
+    want = []
+    for ref in {r[0] for r in rows}:
+        group = sorted((r for r in rows if r[0] == ref), key=lambda r: -r[1])
+        latest = None
+        for i, row in enumerate(group):
+            latest = row[2] or latest
+            want.append((*row, i + 1, group[i - 1][2] if i else None, group[i + 1][1] if i + 1 < len(group) else None, latest))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+
+
+def test_a_body_that_returns_is_a_new_version(spark):
+    # Resources made up for the test: a stored one, redelivered, changed and changed back.
+    sent = [(1, "A"), (2, "B"), (2, "B"), (3, "B"), (5, "A")]
+    accepted = spark.createDataFrame([("patient", "h", "1", *s) for s in sent], "resource_type string, tenant_id string, id string, seq long, resource string")
+    stored = spark.createDataFrame([("patient", "h", "1", "A"), ("patient", None, "1", None)], "resource_type string, tenant_id string, id string, resource string")
+    got = history.resource_history(accepted, stored).orderBy("tenant_id", "version").collect()
+    assert [tuple(r)[1:] for r in got] == [(None, "1", 1, None, None, None), ("h", "1", 1, None, 2, "A"), ("h", "1", 2, 2, 5, "B"), ("h", "1", 3, 5, None, "A")]
+
+
+def test_first_versions_are_the_tenant_scoped_store(spark, tables):
+    versions = arrivals.resource_history(spark, tables)
+    first = versions.filter("version = 1").select("resource_type", "tenant_id", "id", "resource")
+    assert sorted(map(str, first.collect())) == sorted(map(str, arrivals.ingest_arrivals_tenant_scoped(spark, tables).collect()))
+
+
+def test_records_are_linked_to_the_patient_they_name(spark):
+    # Resources made up for the test.
+    record = lambda ref: json.dumps({"subject": {"reference": ref}, "valueString": 7})
+    store = [("patient", "7", "a", '{"name":[{"text":"Ann"}]}'), ("patient", "8", "b", '{"name":[{"text":"Bo"}]}'),
+             ("patient", "9", None, "{}"), ("patient", "None", "a", "{}")]
+    cases = {
+        record("Patient/7"): ("7", "own_patient", "Ann"), record("Patient/8"): ("8", "other_tenant", "Unknown"),
+        record("Patient/9"): ("9", "other_tenant", "Unknown"), record("Patient/07"): ("07", "unknown_patient", "Unknown"),
+        record("Patient/"): ("", "unknown_patient", "Unknown"), record("Patient/None"): (None, "no_patient", "Unknown"),
+        record("patient/7"): (None, "no_patient", "Unknown"), record(7): (None, "no_patient", "Unknown"),
+        '{"subject":"Patient/7"}': (None, "no_patient", "Unknown"), '{"subject":{"reference":"Patient/7"},"a":1,"a":2}': (None, "no_patient", None),
+        "[1]": (None, "no_patient", None), None: (None, "no_patient", None),
+    }
+    rows = store + [("observation", str(i), "a", resource) for i, resource in enumerate(cases)]
+    rows += [("encounter", str(i), "a", record("Patient/7")) for i in range(50)]
+    df = spark.createDataFrame(rows, "resource_type string, id string, tenant_id string, resource string")
+    linked = clinical.link_records_to_patients(df).collect()
+    docs, rejects = clinical.render_clinical_records(df)
+    names = {(r.resource_type, r.id): r.text.split("\n")[0][len("Patient Name: "):] for r in docs.collect()}
+    assert len(linked) == len(rows) - len(store) and rejects.count() == 3
+    for r in linked:
+        name = names.get((r.resource_type, r.id))
+        assert (r.patient_id, r.status, name) == (("7", "own_patient", "Ann") if r.resource_type == "encounter" else cases[r.resource])
+
+
+def test_clinical_index_rebuild_adds_nothing(spark, small):
+    store = arrivals.read_stored_resources(spark, small)
+    docs, path, key = clinical.render_clinical_records(store)[0], f"{_folder()}/vectors", ["resource_type", "tenant_id", "id"]
+    first = vector_table.build_vector_table(docs, vector_table.HashingEncoder(), path, key).count()
+    assert vector_table.build_vector_table(docs, vector_table.HashingEncoder(), path, key).count() == first == docs.count()

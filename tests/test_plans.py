@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinigrid.operators import ingest, neighbours, quality
+from clinigrid.operators.ordered import scan_in_order
 from clinigrid.plans import arrivals, hospital, retrieval, store
 from clinigrid.sources.store import read_store
 from table_checks import data_dir
@@ -77,6 +78,7 @@ def splitting(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10KB",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -112,3 +114,9 @@ def test_receipts_of_a_hot_id_are_split(spark, splitting):
     receipts = ingest.weighted_receipts(submissions, stored)
     assert _is_split(receipts)
     assert {r.status: r.n for r in ingest.receipt_counts(receipts).collect()} == {"inserted": 4_001, "duplicate": 35_999}
+
+
+def test_a_hot_group_is_scanned_in_several_tasks(spark, splitting):
+    scanned = scan_in_order(_hot(spark), ["ref"], [F.col("id").asc()], number="n")
+    tasks = scanned.filter("ref = 7").groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")).collect()
+    assert len(tasks) > 2 and max(t.rows for t in tasks) < 36_000 / 2
