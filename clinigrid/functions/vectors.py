@@ -24,10 +24,6 @@ def squared_l2(a: Column, b: Column) -> Column:
     return F.aggregate(diffs, F.lit(0.0).cast("double"), lambda acc, d: acc + d)
 
 
-def rounded_distance(a: Column, b: Column) -> Column:
-    return F.round(squared_l2(a, b), DISTANCE_DECIMALS)
-
-
 def l2_norm(v: Column) -> Column:
     squares = F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double"))
     return F.sqrt(squares)

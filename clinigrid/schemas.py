@@ -51,14 +51,12 @@ DATE_COLUMNS = {
     "labs": ("test_date",),
 }
 
-# Resource types of the store and the FHIR resourceType each one holds.
+# Resource types of the store.
 RESOURCE_TYPES = ("patient", "encounter", "observation")
-FHIR_TYPE_NAMES = {"patient": "Patient", "encounter": "Encounter", "observation": "Observation"}
 
 # Store envelope as written to disk; `tenant` is the partition column and
 # `tenant_id` keeps the exact text (an empty tenant has no partition value).
-ENVELOPE_DDL = "id string, tenant_id string, resource string"
-STORE_DDL = "id string, tenant_id string, resource string, resource_type string, tenant string"
+STORE_DDL = "id string, tenant_id string, resource string, generation string, resource_type string, tenant string"
 
 # Arriving resources and the prior store content as delivered.
 ARRIVALS_DDL = (

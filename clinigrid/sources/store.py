@@ -1,18 +1,27 @@
 """The tenant-tagged resource store: one Parquet table per resource type, partitioned by tenant.
 
-Layout: ``<store>/resource_type=<type>/tenant=<tenant>/part-*.parquet`` with
-data columns ``id``, ``tenant_id`` and ``resource``.  ``tenant_id`` keeps the
+Layout: ``<store>/generation=<name>/resource_type=<type>/tenant=<tenant>/part-*.parquet``
+with data columns ``id``, ``tenant_id`` and ``resource``.  ``tenant_id`` keeps the
 exact text (``007`` stays ``007``, ``h-0001 `` keeps its space, an empty
 tenant stays empty) while the ``tenant`` directory level gives partition
 pruning for reads of one hospital.  The store is read with an explicit
 schema, so partition values are never re-typed.
 
-Writes append; one writer per resource table is assumed.  Insert-if-absent
-is the ingest plan's job (anti-join of arriving keys against stored ones).
+A record in ``<store>/_generations`` names the generations that make up the
+store, and the open one that appends go to.  Compaction writes merged files as a
+new generation and then adds a record that names it in place of the old ones.
+Until that record is complete the old files stay valid, and files of a run that
+stopped midway are never read.  Folders that the last record does not name can be
+deleted once no older read is running.
+
+Writes append; one writer per store is assumed, compaction included.
+Insert-if-absent is the ingest plan's job (anti-join of arriving keys against
+stored ones).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,8 +33,32 @@ from clinigrid import schemas
 RESOURCE_COLUMNS = ("resource_type", "id", "tenant_id", "resource")
 
 
-def type_path(store: str, resource_type: str) -> str:
-    return f"{store.rstrip('/')}/resource_type={resource_type}"
+# Generations of a store that was never compacted.
+FIRST_GENERATION = "0"
+GENERATIONS_DDL = "number int, valid array<string>, open string"
+
+
+def _read_or_empty(spark: SparkSession, schema: str, path: str, base: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).option("basePath", base).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def generations(spark: SparkSession, store: str) -> tuple[int, list[str], str]:
+    """Number of the last record, the generations that make up the store, and the open one among them."""
+    path = f"{store.rstrip('/')}/_generations"
+    last = _read_or_empty(spark, GENERATIONS_DDL, path, path).orderBy(F.desc("number")).first()
+    return tuple(last) if last else (0, [FIRST_GENERATION], FIRST_GENERATION)
+
+
+def _read_generations(spark: SparkSession, store: str, names: Sequence[str], resource_type: str | None = None) -> DataFrame:
+    """All columns of the named generations; those not yet written are empty."""
+    below = "" if resource_type is None else f"/resource_type={resource_type}"
+    path = f"{store}/generation={{{','.join(names)}}}{below}"
+    return _read_or_empty(spark, schemas.STORE_DDL, path, store)
 
 
 def write_resources(envelopes: DataFrame, store: str, resource_type: str | None = None) -> None:
@@ -42,20 +75,21 @@ def write_resources(envelopes: DataFrame, store: str, resource_type: str | None
         "id", "tenant_id", "resource",
         F.col("tenant_id").alias("tenant"),
     )
-    # Rebalance groups the rows by partition directory, so an append writes few
+    _, _, open_generation = generations(envelopes.sparkSession, store)
+    _write_generation(routed, store.rstrip("/"), open_generation)
+
+
+def _write_generation(rows: DataFrame, store: str, name: str) -> None:
+    # Rebalance groups the rows by partition directory, so a write makes few
     # files per tenant, while adaptive execution still splits a hot tenant.
     (
-        routed.hint("rebalance", "resource_type", "tenant")
+        rows.hint("rebalance", "resource_type", "tenant")
         .write.mode("append")
         .partitionBy("resource_type", "tenant")
-        .parquet(store.rstrip("/"))
+        .parquet(f"{store}/generation={name}")
     )
 
 
-def _empty(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.STORE_DDL)
-
-
 def read_store(
     spark: SparkSession, store: str, resource_type: str | None = None,
     tenant: str | Sequence[str] | None = None,
@@ -65,14 +99,8 @@ def read_store(
     ``tenant`` is one tenant or a list of them; only their directories are
     read.  A store, or a type, not yet written reads as empty rather than failing.
     """
-    base = store.rstrip("/")
-    path = base if resource_type is None else type_path(base, resource_type)
-    try:
-        df = spark.read.schema(schemas.STORE_DDL).option("basePath", base).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        df = _empty(spark)
+    _, valid, _ = generations(spark, store)
+    df = _read_generations(spark, store.rstrip("/"), valid, resource_type)
     if tenant is not None:
         # The directory filter prunes partitions; the exact filter keeps the
         # text comparison exact (an empty tenant has no partition value).
@@ -92,6 +120,41 @@ def scan_resources(
     return read_store(spark, store, resource_type, tenant).select("id", "tenant_id", "resource")
 
 
-def stored_envelopes(stored_resources: DataFrame) -> DataFrame:
-    """Envelopes from a delivered store listing ``(id, resource_type, tenant_id, resource, ...)``."""
-    return stored_resources.select(*RESOURCE_COLUMNS)
+def store_files(spark: SparkSession, store: str) -> DataFrame:
+    """``(generation, resource_type, tenant, file, bytes)`` of every file that makes up the store."""
+    _, valid, _ = generations(spark, store)
+    return _read_generations(spark, store.rstrip("/"), valid).select(
+        "generation", "resource_type", "tenant",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"),
+    ).distinct()
+
+
+def compact_store(spark: SparkSession, store: str) -> bool:
+    """Merge the small files that appends have left; whether any file was rewritten.
+
+    The open generation is merged, together with older ones as long as they are no
+    larger than all younger ones together, so that a resource is rewritten a few
+    times only, however often the store is compacted.  Nothing is rewritten where
+    no tenant has several files in what would be merged.
+    """
+    number, valid, open_generation = generations(spark, store)
+    files = store_files(spark, store)
+    sizes = dict(files.groupBy("generation").agg(F.sum("bytes")).collect())
+    merged, total = [], 0
+    for name in reversed(valid):
+        if merged and sizes.get(name, 0) > total:
+            break
+        merged.append(name)
+        total += sizes.get(name, 0)
+    several = files.filter(F.col("generation").isin(*merged)).groupBy("resource_type", "tenant").count().filter("count > 1")
+    if sizes.get(open_generation, 0) == 0 or several.isEmpty():
+        return False
+    # New names in every run: a stopped run's files are never taken for this one's.
+    made, opened = (f"{number + 1}-{kind}-{uuid.uuid4().hex[:8]}" for kind in ("merged", "open"))
+    rows = _read_generations(spark, store.rstrip("/"), merged).select(*RESOURCE_COLUMNS, "tenant")
+    _write_generation(rows, store.rstrip("/"), made)
+    kept = [name for name in valid if name not in merged]
+    spark.createDataFrame([(number + 1, [*kept, made, opened], opened)], GENERATIONS_DDL).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{store.rstrip('/')}/_generations")
+    return True

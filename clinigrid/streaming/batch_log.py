@@ -96,7 +96,7 @@ def read_committed(spark: SparkSession, root: str, schema: str, leaf: str = "")
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
-    attempt = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/([^/]+)/", 1)
+    attempt = F.regexp_extract(F.col("_metadata.file_path"), r".*/batches/([^/]+)/", 1)
     return (
         outputs.withColumn("_attempt", attempt)
         .join(first_commits(spark, root).withColumnRenamed("attempt", "_attempt"), "_attempt", "left_semi")

@@ -68,13 +68,28 @@ def start_ingest_stream(arrivals: DataFrame, store: str, work: str,
     return writer.start()
 
 
-def read_arrival_stream(spark, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Arrivals landing as Parquet files in ``landing``, read as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(schemas.ARRIVALS_DDL)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
+def read_arrival_stream(spark, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Arrivals landing as Parquet files in ``landing``, read as a stream, oldest files first.
+
+    Without ``files_per_batch`` a micro-batch takes all files that have landed.
+    """
+    stream = spark.readStream.schema(schemas.ARRIVALS_DDL)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing)
+
+
+def receipts(spark, work: str) -> DataFrame:
+    """One receipt ``(seq, resource_type, tenant_id, id, status)`` per arrival of every committed micro-batch.
+
+    Receipts are committed with their micro-batch, so a restart neither loses
+    nor repeats one, and they equal those of a batch ingest of the same arrivals.
+    """
+    weighted = batch_log.read_committed(
+        spark, f"{work.rstrip('/')}/batches",
+        "seq bigint, resource_type string, tenant_id string, id string, status string, n bigint", "receipts",
     )
+    return ingest.expand_receipts(weighted)
 
 
 def quarantined(spark, work: str) -> DataFrame:

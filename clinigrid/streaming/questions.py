@@ -55,13 +55,15 @@ def start_question_stream(question_vectors: DataFrame, vectors: DataFrame, quest
     return writer.start()
 
 
-def read_question_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Question vectors landing as Parquet files in ``landing``, read as a stream."""
-    return (
-        spark.readStream.schema(schemas.QUESTION_VECTORS_DDL)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def read_question_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Question vectors landing as Parquet files in ``landing``, read as a stream.
+
+    Without ``files_per_batch`` a micro-batch takes all files that have landed.
+    """
+    stream = spark.readStream.schema(schemas.QUESTION_VECTORS_DDL)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing)
 
 
 def read_outputs(spark: SparkSession, out: str, with_answers: bool = False) -> DataFrame:

@@ -18,7 +18,7 @@ from clinigrid.operators.ordered import scan_in_order
 from clinigrid.plans import arrivals, hospital, retrieval
 from clinigrid.plans.store_ingest import ingest_into_store, seed_store
 from clinigrid.session import workspace
-from clinigrid.sources.store import read_store
+from clinigrid.sources.store import compact_store, read_store, store_files, write_resources
 from clinigrid.sources.tables import read_labs, read_patients, read_visits
 from table_checks import data_dir
 
@@ -613,3 +613,71 @@ def test_clinical_index_rebuild_adds_nothing(spark, small):
     docs, path, key = clinical.render_clinical_records(store)[0], f"{_folder()}/vectors", ["resource_type", "tenant_id", "id"]
     first = vector_table.build_vector_table(docs, vector_table.HashingEncoder(), path, key).count()
     assert vector_table.build_vector_table(docs, vector_table.HashingEncoder(), path, key).count() == first == docs.count()
+
+
+def _append_in_small_files(spark, store, rows, times):
+    for i in range(times):
+        write_resources(rows.filter(F.pmod(F.xxhash64("id"), F.lit(times)) == i), store)
+
+
+def test_compaction_merges_files_and_changes_no_resource(spark, tables):
+    rows, store = arrivals.read_stored_resources(spark, tables), f"{_folder()}/store"
+    _append_in_small_files(spark, store, rows, 3)
+    before, files = sorted(map(str, read_store(spark, store).collect())), store_files(spark, store)
+    several = files.groupBy("resource_type", "tenant").count().filter("count > 1").count()
+    assert several and compact_store(spark, store)
+    merged = {r.file for r in store_files(spark, store).collect()}
+    folders = rows.select("resource_type", F.when(F.col("tenant_id") != "", F.col("tenant_id"))).distinct()
+    assert len(merged) == folders.count()
+    assert sorted(map(str, read_store(spark, store).collect())) == before == sorted(map(str, rows.collect()))
+    assert not compact_store(spark, store) and {r.file for r in store_files(spark, store).collect()} == merged
+
+
+def test_arrivals_after_compaction_meet_the_same_keys(spark, small):
+    store = f"{_folder()}/store"
+    _append_in_small_files(spark, store, arrivals.read_stored_resources(spark, small), 2)
+    assert compact_store(spark, store)
+    ingest_into_store(spark, ingest.arrival_submissions(arrivals.read_arrivals(spark, small)), store, f"{_folder()}/staging")
+    want = sorted(map(str, arrivals.ingest_arrivals(spark, small).collect()))
+    assert sorted(map(str, read_store(spark, store).collect())) == want
+    compact_store(spark, store)
+    assert sorted(map(str, read_store(spark, store).collect())) == want
+
+
+def test_a_compaction_stopped_midway_loses_and_repeats_nothing(spark, small, monkeypatch):
+    from clinigrid.sources import store as resource_store
+
+    rows, store = arrivals.read_stored_resources(spark, small), f"{_folder()}/store"
+    _append_in_small_files(spark, store, rows, 2)
+    write = resource_store._write_generation
+
+    def stopped(merged, *where):
+        write(merged.limit(100), *where)
+        raise RuntimeError("stopped before all files were written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(resource_store, "_write_generation", stopped)
+        with pytest.raises(RuntimeError):
+            compact_store(spark, store)
+    want = sorted(map(str, rows.collect()))
+    assert sorted(map(str, read_store(spark, store).collect())) == want
+    assert compact_store(spark, store) and sorted(map(str, read_store(spark, store).collect())) == want
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_stream_receipts_equal_batch_receipts_however_batches_are_cut(spark, small, batches):
+    from clinigrid.streaming import ingest as stream_ingest
+
+    run = _folder()
+    seed_store(spark, arrivals.read_stored_resources(spark, small), f"{run}/store")
+    sent = arrivals.read_arrivals(spark, small)
+    top = sent.agg(F.max("seq")).first()[0] + 1
+    for i in range(batches):
+        part = sent.filter((F.col("seq") >= top * i // batches) & (F.col("seq") < top * (i + 1) // batches))
+        part.write.mode("append").parquet(f"{run}/landing")
+        stream_ingest.start_ingest_stream(
+            stream_ingest.read_arrival_stream(spark, f"{run}/landing"), f"{run}/store", f"{run}/work").awaitTermination()
+    got = sorted(map(str, stream_ingest.receipts(spark, f"{run}/work").collect()))
+    rejected = [r for r in got if not any(s in r for s in (ingest.INSERTED, ingest.DUPLICATE, ingest.TENANT_COLLISION))]
+    assert stream_ingest.quarantined(spark, f"{run}/work").agg(F.sum("n")).first()[0] == len(rejected) > 0
+    assert got == sorted(map(str, arrivals.ingest_receipts(spark, small).collect()))
