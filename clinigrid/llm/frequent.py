@@ -54,7 +54,7 @@ def frequent_hashes(docs: DataFrame, text: str, hashes: Callable[[pa.Array], np.
 
     counted = docs.select(text).mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     top = counted.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "hash").limit(MAX_FREQUENT)
-    return np.sort(np.array([row.hash for row in top.select("hash").collect()], np.int64).view(np.uint64))
+    return np.sort(top.select("hash").toArrow().column("hash").to_numpy().view(np.uint64))
 
 
 def is_among(hashes: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ every bucket's vector folds into one number: its part in the log-odds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,8 @@ from clinigrid.llm.arrow_text import chunks, flat_bytes, lower_ascii, mix, seque
 BUCKETS = 1 << 18
 #: Labelled rows that a classifier is fitted on, at most.
 MAX_TRAINING_ROWS = 6_000
+#: Features of training texts held in one block; a text has at most ``BUCKETS``.
+FEATURE_BLOCK = 1 << 23
 #: Lengths in bytes of the character n-grams.
 CHARACTER_NGRAMS = (3, 5)
 #: A document counts as good from this score on.
@@ -75,20 +77,34 @@ class QualityModel:
         return 1.0 / (1.0 + np.exp(-(total / np.maximum(count, 1) + self.bias)))
 
 
+def _training_features(texts: Iterable[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's buckets and their shares of its n-grams, as slices of a few large blocks that are freed whole."""
+    documents, used, block = [], 0, (np.empty(0, np.int32), np.empty(0, np.float32))
+    for text in texts:
+        data, bounds = flat_bytes(pa.array([text or ""]))
+        found = [buckets for buckets, _ in document_features(data, bounds)]
+        buckets, counts = np.unique(np.concatenate(found), return_counts=True)
+        if used + len(buckets) > len(block[0]):
+            used, block = 0, (np.empty(FEATURE_BLOCK, np.int32), np.empty(FEATURE_BLOCK, np.float32))
+        own = slice(used, used + len(buckets))
+        block[0][own], block[1][own] = buckets, counts / max(1, counts.sum())
+        documents.append((block[0][own], block[1][own]))
+        used = own.stop
+    return documents
+
+
 def fit(
-    texts: list[str], labels: list[int], dimensions: int = 8, epochs: int = 6, rate: float = 0.5, seed: int = 7
+    texts: Iterable[str | None], labels: list[int], dimensions: int = 8, epochs: int = 6, rate: float = 0.5, seed: int = 7
 ) -> QualityModel:
-    """Train on texts labelled 1 (good) or 0. Without examples of both classes the model always answers their share."""
+    """Train on texts labelled 1 (good) or 0. Without examples of both classes the model always answers their share.
+
+    ``labels`` is read after the last text, so a generator of texts may fill it.
+    """
+    documents = _training_features(texts)
     target = np.asarray(labels, int)
     share = (target.sum() + 1) / (len(target) + 2)
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    documents = []
-    for text in texts:
-        data, bounds = flat_bytes(pa.array([text or ""]))
-        found = [buckets for buckets, _ in document_features(data, bounds)]
-        buckets, counts = np.unique(np.concatenate(found), return_counts=True)
-        documents.append((buckets, (counts / max(1, counts.sum())).astype(np.float32)))
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 1 / dimensions, (BUCKETS, dimensions)).astype(np.float32)
     output = rng.normal(0, 1 / dimensions, (dimensions, 2)).astype(np.float32)
@@ -118,13 +134,28 @@ def fit_on_table(
 ) -> QualityModel:
     """Fit on at most ``max_rows`` labelled documents, those with the smallest hash of their key.
 
-    Only the sampled texts reach the driver. Null labels and null keys are left out.
+    One task trains on the sample and keeps n-grams of it, not texts; only the
+    finished model reaches the driver. Null labels and null keys are left out.
     """
     labelled = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("label"))
     chosen = labelled.orderBy(F.xxhash64(key), key).limit(max_rows)
     rows = docs.select(key, text).join(F.broadcast(chosen), key).orderBy(F.xxhash64(key), key, text).limit(max_rows)
-    sample = rows.select(F.col(text).alias("text"), "label").collect()
-    return fit([r.text for r in sample], [int(r.label) for r in sample])
+    sample = rows.select(F.col(text).alias("text"), F.col("label").cast("int").alias("label"))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: list[int] = []
+
+        def texts() -> Iterator[str | None]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    seen.append(batch.column("label")[row].as_py())
+                    yield batch.column("text")[row].as_py()
+
+        model = fit(texts(), seen)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
+
+    fitted = sample.coalesce(1).mapInArrow(train, "weights binary, bias double").first()
+    return fit([], []) if fitted is None else QualityModel(np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 
 def score_documents(docs: DataFrame, model: QualityModel, text: str = "text", into: str = "score") -> DataFrame:
