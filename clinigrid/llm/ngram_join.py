@@ -43,6 +43,8 @@ PERCENT = 75
 SMALL_COLUMN = 64
 #: Rows of a block of the matrix product, and columns multiplied at once.
 BLOCK_ROWS, BLOCK_COLUMNS = 1024, 2048
+#: Longs of a set's signature.
+SIGNATURE_LONGS = 16
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +71,17 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, np.uint64), *sets]), cuts
 
 
+def _signature(mixed: np.ndarray) -> np.ndarray:
+    """For each remainder of the set's hashes whether an odd number of them has it, as bits.
+
+    Signatures of two sets differ in no more bits than the sets have members that are not common.
+    """
+    odd = np.bincount((mixed % np.uint64(64 * SIGNATURE_LONGS)).astype(np.int64), minlength=64 * SIGNATURE_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """For each row its key, set size ``n``, a checksum of the set, and the first n-grams, rare and frequent ones apart."""
+    """For each row its key, set size ``n``, checksums, its signature, and the first n-grams, rare and frequent ones apart."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,24 +89,27 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             hashes, cuts = shingle_hashes(batch.column("text"))
             common = is_among(hashes, shared.value)
             mixed = mix(hashes)
-            rare, often, sums = [], [], []
+            rare, often, sums, signatures = [], [], [], [np.empty(0, np.int64)]
             for a, b in zip(cuts[:-1], cuts[1:]):
                 own, is_common = hashes[a:b], common[a:b]
                 length = (b - a) - -(-PERCENT * (b - a) // 100) + 1 if b > a else 0
                 rare.append(own[~is_common][:length])
                 often.append(own[is_common][: length - len(rare[-1])])
                 sums.append((own.sum(), mixed[a:b].sum()))
+                signatures.append(_signature(mixed[a:b]))
             sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
             lists = [
                 list_array(pa.array(np.concatenate(part).view(np.int64)), np.array([len(p) for p in part]))
                 for part in (rare, often)
             ]
+            lists.append(list_array(pa.array(np.concatenate(signatures)), np.full(len(sums), SIGNATURE_LONGS)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(np.diff(cuts)), pa.array(sums[:, 0]), pa.array(sums[:, 1]), *lists],
-                names=["key", "n", "sum_a", "sum_b", "rare", "often"],
+                names=["key", "n", "sum_a", "sum_b", "rare", "often", "signature"],
             )
 
-    return docs.mapInArrow(prefixes, "key long, n long, sum_a long, sum_b long, rare array<long>, often array<long>")
+    schema = "key long, n long, sum_a long, sum_b long, rare array<long>, often array<long>, signature array<long>"
+    return docs.mapInArrow(prefixes, schema)
 
 
 def _needed(n_a: Column, n_b: Column) -> Column:
@@ -155,20 +169,31 @@ def _links(pairs: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
     return stage(similar.select("a", "b"), "links")
 
 
-def _unresolved_pairs(entries: DataFrame, own: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs in different groups that share a column and whose overlap in the prefixes suffices for their sizes."""
+def _unresolved_pairs(entries: DataFrame, own: DataFrame, groups: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs in different groups that share a column and whose overlap in the prefixes suffices for their sizes.
+
+    Pairs whose signatures differ in more bits than similar sets have members that are not common are left out.
+    """
     grouped = join_small_or_shuffled(entries, groups.withColumnRenamed("node", "key"), "key", "left")
     grouped = grouped.select("gram", "key", "n", "at", F.coalesce("component", "key").alias("component"))
-    sizes = grouped.groupBy("gram", "component").agg(F.count("*").alias("rows"))
+    members = [F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"keys_{i}") for i in (1, 2)]
+    sizes = grouped.groupBy("gram", "component").agg(F.count("*").alias("rows"), *members)
     mixed = sizes.groupBy("gram").agg(
-        F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("parts"), F.sum("rows").alias("rows")
+        F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("parts"),
+        F.sum("rows").alias("rows"), F.bit_xor("keys_1").alias("keys_1"), F.bit_xor("keys_2").alias("keys_2"),
     )
-    mixed = stage(mixed.where("parts > 1").select("gram", "main", "rows"), "mixed-columns")
+    mixed = stage(mixed.where("parts > 1").drop("parts"), "mixed-columns")
+    # The n-grams of one shared passage have columns with the same rows. They are taken as one, so that its pairs
+    # are listed once; the first of the n-grams decides by its places, as it would alone.
     few = grouped.join(mixed.where(F.col("rows") <= SMALL_COLUMN), "gram")
-    outside = few.where("component <> main").select("gram", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("of_a"))
-    inside = few.select("gram", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("component").alias("of_b"))
+    few = few.groupBy("rows", "keys_1", "keys_2", "key", "n", "component", "main").agg(F.min("at").alias("at"))
+    few = few.withColumn("gram", F.struct("rows", "keys_1", "keys_2")).join(signatures, ["key", "n"])
+    outside = few.where("component <> main").select("gram", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("of_a"), F.col("signature").alias("bits_a"))
+    inside = few.select("gram", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("component").alias("of_b"), F.col("signature").alias("bits_b"))
     suffices = _can_suffice(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"))
-    listed = outside.join(inside, "gram").where((F.col("of_a") != F.col("of_b")) & suffices)
+    differing = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(SIGNATURE_LONGS))
+    alike = differing <= F.col("n_a") + F.col("n_b") - 2 * _needed(F.col("n_a"), F.col("n_b"))
+    listed = outside.join(inside, "gram").where((F.col("of_a") != F.col("of_b")) & suffices & alike)
     listed = listed.select("a", "n_a", "b", "n_b")
 
     mixed = mixed.where(F.col("rows") > SMALL_COLUMN)
@@ -280,7 +305,8 @@ def group_similar(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
         F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("head.key").alias("b"), F.col("head.n").alias("n_b")
     )
     links = _links(near_head.distinct(), own, docs)
-    more = _links(_unresolved_pairs(entries, own, connected_components(links)), own, docs)
+    signatures = linkable.select("key", "n", "signature").distinct()
+    more = _links(_unresolved_pairs(entries, own, connected_components(links), signatures), own, docs)
     edges = links.unionByName(more).unionByName(copies.select(F.col("key").alias("a"), F.col("first").alias("b")))
     groups = stage(connected_components(edges), "groups")
     found = join_small_or_shuffled(every.select("key", "n"), groups.withColumnRenamed("node", "key"), "key", "left")
