@@ -144,8 +144,7 @@ def embed_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records nearest to the question with the smallest id."""
-    qv = question_vectors(spark, tables_dir)
-    first = qv.join(qv.agg(F.min("question_id").alias("question_id")), "question_id", "left_semi")
+    first = question_vectors(spark, tables_dir).orderBy("question_id").limit(1)
     return neighbours.similarity_search(first, record_vectors(spark, tables_dir), K)
 
 

@@ -53,6 +53,11 @@ def test_neighbour_join_limits_before_its_shuffle(spark, tables):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_search_for_one_question_moves_no_vectors(spark, tables):
+    plan = _plan(retrieval.similarity_search(spark, tables))
+    assert "TakeOrderedAndProject" in plan and "hashpartitioning" not in plan and not any(node in plan for node in PYTHON_NODES)
+
+
 def test_first_write_wins_aggregates_partially(spark, tables):
     winners = arrivals.first_write_wins(spark, tables)
     plan = _plan(winners.filter(F.col("id").isNotNull()))
