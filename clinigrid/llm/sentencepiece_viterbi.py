@@ -36,6 +36,8 @@ UNKNOWN_PENALTY = 10.0
 _UNIT = re.compile(rb" *[^ ]+| +")
 #: Bytes of distinct units segmented together.
 _BLOCK_BYTES = 1 << 18
+#: Longer units are segmented one by one: too few of them share a step to make up for its cost.
+_LONG_UNIT = 1024
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,9 @@ class PieceAutomaton:
         lengths = np.array([len(u) for u in units], np.int64)
         order = np.argsort(-lengths, kind="stable")
         parts: list[np.ndarray] = [np.empty(0, np.int32)] * len(units)
-        start = 0
+        start = int((lengths > _LONG_UNIT).sum())
+        for row in order[:start]:
+            parts[row] = self._segment_long(units[row])
         while start < len(order):
             rows = order[start : start + max(1, _BLOCK_BYTES // int(lengths[order[start]] + 1))]
             for row, ids in zip(rows, self._segment_block([units[i] for i in rows], lengths[rows])):
@@ -127,6 +131,36 @@ class PieceAutomaton:
         np.cumsum([len(p) for p in parts], out=bounds[1:])
         return np.concatenate([np.empty(0, np.int32), *parts]), bounds
 
+    def _segment_long(self, unit: bytes) -> np.ndarray:
+        """Pieces of one unit, such as a text in a script without spaces."""
+        following, byte_ids = memoryview(self.next.reshape(-1)), memoryview(self.byte_ids)
+        output, shorter, piece_at = memoryview(self.output), memoryview(self.shorter), memoryview(self.piece)
+        length, score, one_character = memoryview(self.length), memoryview(self.score), memoryview(self.one_character)
+        best, piece, step = [0.0], [0], [0]
+        state = 0
+        for end, byte in enumerate(unit, 1):
+            state = following[state * 256 + byte]
+            character_ends = end == len(unit) or unit[end] & 0xC0 != 0x80
+            top, won, size, covered = -np.inf if character_ends else best[-1], byte_ids[byte], 1, False
+            at = output[state]
+            while at:
+                own = piece_at[at]
+                total = best[end - length[own]] + score[own]
+                if total > top:
+                    top, won, size = total, own, length[own]
+                covered = covered or one_character[own]
+                at = shorter[at]
+            if character_ends and not covered and best[-1] + self.unknown_score > top:
+                top, won, size = best[-1] + self.unknown_score, byte_ids[byte], 1
+            best.append(top)
+            piece.append(won)
+            step.append(size)
+        found, at = [], len(unit)
+        while at:
+            found.append(piece[at])
+            at -= step[at]
+        return np.array(found[::-1], np.int32)
+
     def _segment_block(self, units: list[bytes], lengths: np.ndarray) -> list[np.ndarray]:
         """Pieces of units that are sorted by length, longest first."""
         width = int(lengths[0])

@@ -5,6 +5,7 @@ from functools import lru_cache
 
 import pytest
 
+from clinigrid.llm import sentencepiece_viterbi
 from clinigrid.llm.sentencepiece_viterbi import PieceAutomaton, decode_documents, encode_corpus, read_vocabulary
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -42,3 +43,12 @@ def test_round_trip(spark):
     assert {r.doc_id: r.decoded for r in rows} == dict(enumerate(texts))
     assert len(rows) == len(texts) and all(r.round_trip for r in rows)
     assert {r.doc_id: r.n_tokens for r in rows}[5] == 0 and {r.doc_id: r.token_ids for r in rows}[6] is None
+
+
+def test_long_units_are_segmented_as_short_ones(monkeypatch):
+    automaton = PieceAutomaton(read_vocabulary(MODEL))
+    units = [t.encode() for t in (" theorem", " 日本語のテキスト€😀", "x" * 700, " aGVsbG8gd29ybGQ=" * 40, " été", " ")]
+    pieces, bounds = automaton.segment(units)
+    monkeypatch.setattr(sentencepiece_viterbi, "_LONG_UNIT", 0)
+    long_pieces, long_bounds = automaton.segment(units)
+    assert pieces.tolist() == long_pieces.tolist() and bounds.tolist() == long_bounds.tolist()
