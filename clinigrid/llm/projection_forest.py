@@ -4,7 +4,8 @@ Every tree halves a bounded sample at random hyperplanes until its leaves are
 small. All vectors are then dropped into the leaves of every tree. A query walks
 the trees through one priority queue for all of them: the branch that it misses
 by least is opened next, whichever tree it is in. Vectors of the opened leaves are
-scored exactly on the original values.
+scored exactly on the original values. How many leaves a search opens is measured on
+the sample: as many as it takes there to find the wanted share of true neighbours.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from clinigrid.llm.staging import stage
 #: Vectors that the trees are grown on, at most.
 MAX_SAMPLE = 20_000
 TREES = 4
-#: Leaves of all trees opened for a query, as a share of the leaves of one tree.
-OPENED_SHARE = 1.0
+#: Share of the true neighbours that a search is to find.
+RECALL = 0.95
+#: Sampled vectors whose true neighbours tell how many leaves that takes.
+TRIAL_QUERIES = 500
 #: Sampled vectors in a leaf, at most.
 LEAF_SIZE = 128
 #: Vectors of a leaf scored in one group.
@@ -93,6 +96,25 @@ def grow_forest(sample: np.ndarray, trees: int = TREES, leaf_size: int = LEAF_SI
     return Forest(roots, np.array(normals), np.array(offsets), np.array(children))
 
 
+def leaves_to_open(forest: Forest, sample: np.ndarray, k: int, recall: float = RECALL) -> int:
+    """Leaves that a search must open to find ``recall`` of the ``k`` nearest vectors within ``sample``.
+
+    A larger table has nearer neighbours than its sample, which share a leaf more often.
+    """
+    leaves = forest.leaves_of(sample)
+    squares, opened_at = (sample**2).sum(axis=1), []
+    for row in range(min(TRIAL_QUERIES, len(sample))):
+        distances = squares - 2 * sample @ sample[row]
+        distances[row] = np.inf
+        nearest = np.argsort(distances, kind="stable")[: min(k, len(sample) - 1)]
+        turn = np.zeros(len(forest.children), np.int64)
+        order = forest.nearest_leaves(sample[row], len(turn))
+        turn[order] = np.arange(1, len(order) + 1)
+        opened_at.append(turn[leaves[nearest]].min(axis=1))
+    turns = np.sort(np.concatenate([np.empty(0, np.int64), *opened_at]))
+    return int(turns[int(np.ceil(recall * len(turns))) - 1]) if len(turns) else len(forest.roots)
+
+
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """``id`` and ``vector`` (array of double) of rows whose vector is neither null, empty, zero nor holds null, NaN or infinity."""
     values = F.col(vector).cast("array<double>")
@@ -125,9 +147,10 @@ def nearest_neighbours(
     same = Window.partitionBy("vector").orderBy("id")
     rows = stage(rows.where(of_width).distinct().withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1), "vectors")
     sample = rows.where("nth = 1").orderBy(F.xxhash64("id"), "id").limit(MAX_SAMPLE).select("vector").toArrow()
-    forest = grow_forest(_matrix(sample.column("vector").combine_chunks()))
+    points = _matrix(sample.column("vector").combine_chunks())
+    forest = grow_forest(points)
     leaves = int((forest.children[:, 0] < 0).sum())
-    opened = max(len(forest.roots), round(OPENED_SHARE * leaves / len(forest.roots)))
+    opened = leaves_to_open(forest, points, k)
     blocks = max(1, -(-rows.count() * len(forest.roots) // (leaves * BLOCK_ROWS)))
     shared = rows.sparkSession.sparkContext.broadcast(forest)
 

@@ -5,6 +5,7 @@ import re
 import textwrap
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clinigrid.llm.licence_scan import TEMPLATES, find_licences
@@ -13,6 +14,7 @@ from clinigrid.llm.pii_surrogates import replace_personal_data
 from clinigrid.llm.projection_forest import nearest_neighbours
 from clinigrid.llm.quality_classifier import fit, keep_good_documents
 from clinigrid.llm.source_mixing import fit_rates, mix_documents, rate, token_totals
+from table_checks import data_dir
 
 SCHEMA = "doc_id long, text string"
 
@@ -77,6 +79,21 @@ def test_neighbours_reach_the_recall(spark):
     assert hits / 150 >= 0.9
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_neighbours_reach_the_recall_on_embeddings(spark, folder):
+    vectors = spark.read.parquet(f"{data_dir()}/{folder}/embeddings.parquet")
+    found = nearest_neighbours(vectors, F.col("vec_id") % 10 == 0).select("query_id", "vec_id").collect()
+    usable = lambda v: v and None not in v and np.isfinite(v).all() and any(v)
+    points = {r.vec_id: r.embedding for r in vectors.collect() if usable(r.embedding)}
+    ids, matrix = np.array(list(points)), np.array(list(points.values()))
+    true = set()
+    for query in ids[ids % 10 == 0]:
+        distances = np.linalg.norm(matrix - np.array(points[query]), axis=1)
+        distances[ids == query] = np.inf
+        true |= {(query, other) for other in ids[np.lexsort((ids, distances))[:10]]}
+    assert len(true & set(map(tuple, found))) >= 0.9 * len(true)
+
+
 def test_licences_are_found_in_any_case_and_punctuation(spark):
     texts = ["x\nRELEASED!! UNDER!! THE!! MIT!! LICENSE!!", "Licensed under CC BY-NC 4.0.", "the license of the land", None, ""]
     found = find_licences(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
