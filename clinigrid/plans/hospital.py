@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinigrid import schemas
-from clinigrid.operators import fhir, ingest, records
+from clinigrid.operators import fhir, ingest, reconciliation, records
 from clinigrid.plans.store_ingest import ingest_into_store, seed_store
 from clinigrid.session import run_folder
+from clinigrid.sources.store import read_store
 from clinigrid.sources.tables import read_labs, read_patients, read_table, read_visits
 
 # Tenant that the sample sync runs as.
@@ -69,8 +70,9 @@ def sync_hospital(
     return ingest_into_store(spark, submissions, store, staging, key, tenants=[tenant])
 
 
-def _sync_run(spark: SparkSession, tables_dir: str, key: tuple[str, ...]) -> DataFrame:
-    run = run_folder(spark, "hospital-sync")
+def _sync_run(spark: SparkSession, tables_dir: str, key: tuple[str, ...], run: str | None = None) -> DataFrame:
+    """Receipts of the sync; the store is left in ``store`` below the folder ``run`` (by default a new one)."""
+    run = run or run_folder(spark, "hospital-sync")
     store = f"{run}/store"
     seed_store(spark, read_table(spark, tables_dir, "stored_resources"), store)
     return sync_hospital(
@@ -96,6 +98,19 @@ def sync_hospital_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reconcile_hospital(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What hospital h-0001 has now against what the store holds for it after its sync.
+
+    The first write of a resource wins, so later changes never reach the store; this shows where it is out of date.
+    """
+    run = run_folder(spark, "hospital-reconciliation")
+    _sync_run(spark, tables_dir, schemas.KEY_ID, run)
+    current = mapped_hospital(
+        read_patients(spark, tables_dir), read_visits(spark, tables_dir), read_labs(spark, tables_dir)
+    )
+    return reconciliation.reconcile(current, read_store(spark, f"{run}/store", tenant=DEFAULT_TENANT))
+
+
 def fhir_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, resource, reject_reason)`` per patient row; null-gender rows have no resource."""
     return fhir.as_json(fhir.fhir_patient(read_patients(spark, tables_dir))).select(

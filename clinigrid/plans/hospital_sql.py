@@ -107,6 +107,46 @@ SYNC_RECEIPT_COUNTS_SQL = (
     _SYNC_RECEIPTS + "SELECT resource_type, status, count(*) AS n FROM receipts GROUP BY resource_type, status"
 )
 
+# The sync adds the resources whose id no hospital holds. json_tree lists repeated keys of an object twice.
+RECONCILIATION_SQL = f"""
+WITH here AS (
+    SELECT 'patient' AS resource_type, CAST(patient_id AS VARCHAR) AS id, gender IS NULL AS rejected,
+           {PATIENT_RESOURCE} AS resource FROM patients
+    UNION ALL SELECT 'encounter', CAST(visit_id AS VARCHAR), FALSE, {ENCOUNTER_RESOURCE} FROM visits
+    UNION ALL SELECT 'observation', CAST(lab_id AS VARCHAR), FALSE, {OBSERVATION_RESOURCE} FROM labs
+),
+there AS (
+    SELECT resource_type, id, resource FROM stored_resources WHERE tenant_id = 'h-0001'
+    UNION ALL
+    SELECT resource_type, id, resource FROM here ANTI JOIN stored_resources USING (resource_type, id) WHERE NOT rejected
+),
+sides AS (
+    SELECT resource_type, id, here.rejected, here.resource AS mine, there.resource AS theirs,
+           here.id IS NULL AS gone, there.id IS NULL AS missing,
+           COALESCE(json_valid(there.resource), FALSE) AND NOT EXISTS (
+               SELECT 1 FROM json_tree(CASE WHEN json_valid(there.resource) THEN there.resource ELSE '{{}}' END) t
+               WHERE t.parent IS NOT NULL GROUP BY t.parent, t.key HAVING count(*) > 1
+           ) AS parses
+    FROM here FULL JOIN there USING (resource_type, id)
+),
+compared AS (
+    SELECT *, CASE WHEN rejected THEN 'null_gender' WHEN missing THEN 'missing' WHEN gone THEN 'gone'
+                   WHEN NOT parses OR json_type(theirs) <> 'OBJECT' THEN 'unreadable' END AS found
+    FROM sides
+),
+fields AS (
+    SELECT *, CASE WHEN found IS NULL THEN list_sort(list_filter(
+        list_distinct(list_concat(json_keys(mine), json_keys(theirs))),
+        lambda k: json_type(mine, '$."' || k || '"') IS DISTINCT FROM json_type(theirs, '$."' || k || '"')
+            OR CAST(json_extract(mine, '$."' || k || '"') AS VARCHAR)
+               IS DISTINCT FROM CAST(json_extract(theirs, '$."' || k || '"') AS VARCHAR))) END AS differing
+    FROM compared
+)
+SELECT resource_type, id, COALESCE(found, CASE WHEN len(differing) = 0 THEN 'same' ELSE 'changed' END) AS status,
+       CASE WHEN len(differing) > 0 THEN differing END AS changed_fields
+FROM fields
+"""
+
 SYNC_RECEIPT_COUNTS_TENANT_SCOPED_SQL = """
 WITH source_rows AS (
     SELECT 'patient' AS resource_type, CAST(patient_id AS VARCHAR) AS id, gender IS NULL AS rejected FROM patients

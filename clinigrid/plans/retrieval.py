@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clinigrid.functions import vectors as V
 from clinigrid.functions.text import export_block
-from clinigrid.operators import answering, clinical, neighbours, records, vector_table
+from clinigrid.operators import answering, clinical, evaluation, neighbours, records, vector_table
 from clinigrid.session import run_folder
 from clinigrid.sources.tables import read_table
 
@@ -222,6 +222,16 @@ def retrieve_for_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.similarity_join(qs, docs, K, payload=None)
 
 
+def evaluate_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hospital, how often asking for a stored patient's date of birth finds that patient's own record."""
+    fields = records.patient_fields(stored_patients(spark, tables_dir)).filter(F.col("reject_reason").isNull())
+    question = F.concat(F.lit("What is the date of birth of "), F.col("name"), F.lit("?"))
+    return evaluation.evaluate_retrieval(
+        fields.select("tenant_id", "id", question.alias("question")),
+        index_patient_records(spark, tables_dir), vector_table.HashingEncoder(), K,
+    )
+
+
 def trigram_encoder(dim: int = V.HASH_DIM):
     """Stand-in for a learned sentence encoder: hashed character trigrams, unit length.
 

@@ -247,6 +247,30 @@ asked AS (
     + "SELECT question_id, rank, tenant_id, id, distance FROM hits"
 )
 
+RETRIEVAL_EVALUATION_SQL = (
+    "WITH" + PATIENT_FIELDS_CTE + f""",
+documents AS (
+    SELECT tenant_id, id, text, {hashing_embedding('text')} AS embedding, 'hash-384' AS encoder_id
+    FROM patient_documents
+),
+own_questions AS (
+    SELECT tenant_id, id, 'What is the date of birth of ' || name || '?' AS question,
+           dense_rank() OVER (ORDER BY name) AS question_id, count(*) OVER (PARTITION BY name) AS n
+    FROM patient_fields WHERE reject_reason IS NULL
+),
+asked AS (
+    SELECT question_id, {hashing_embedding('question')} AS embedding, 'hash-384' AS encoder_id
+    FROM (SELECT DISTINCT question_id, question FROM own_questions)
+),""" + _hits("asked", "documents")
+    + """
+SELECT q.tenant_id, count(*) AS n_questions, count(*) FILTER (h.rank = 1) AS found_first, count(h.rank) AS found,
+       count(*) FILTER (q.n > 1) AS ambiguous
+FROM own_questions q LEFT JOIN hits h
+  ON h.question_id = q.question_id AND h.id = q.id AND h.tenant_id IS NOT DISTINCT FROM q.tenant_id
+GROUP BY q.tenant_id
+"""
+)
+
 DISTINCT_RECORD_VECTORS_SQL = "SELECT DISTINCT tenant_id, id, text, embedding, encoder_id FROM record_vectors"
 
 VECTOR_PROBLEMS_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinigrid.plans import arrivals, arrivals_sql, hospital, hospital_sql, quality, quality_sql, retrieval, retrieval_sql, store, timelines
+from clinigrid.plans import arrivals, arrivals_sql, hospital, hospital_sql, quality, quality_sql, research, retrieval, retrieval_sql, store, timelines
 from table_checks import assert_same_rows, duck
 
 # (job, reference SQL, columns holding JSON text compared as parsed JSON with key order)
@@ -22,6 +22,7 @@ CASES = {
     "sync_hospital_tenant_scoped": (
         hospital.sync_hospital_counts_tenant_scoped, hospital_sql.SYNC_RECEIPT_COUNTS_TENANT_SCOPED_SQL, ()),
     "sync_hospital_receipts": (hospital.sync_hospital_receipts, hospital_sql.SYNC_RECEIPTS_SQL, ()),
+    "reconcile_hospital": (hospital.reconcile_hospital, hospital_sql.RECONCILIATION_SQL, ()),
     "scan_patients": (hospital.scan_patients, hospital_sql.SCAN_PATIENTS_SQL, ()),
     "scan_visits": (hospital.scan_visits, hospital_sql.SCAN_VISITS_SQL, ()),
     "scan_labs": (hospital.scan_labs, hospital_sql.SCAN_LABS_SQL, ()),
@@ -69,6 +70,7 @@ CASES = {
     "assemble_context": (retrieval.assemble_context, retrieval_sql.RECORD_CONTEXTS_SQL, ()),
     "build_prompts": (retrieval.build_prompts, retrieval_sql.GROUNDED_PROMPTS_SQL, ()),
     "extractive_answers": (retrieval.extractive_answers, retrieval_sql.EXTRACTIVE_ANSWERS_SQL, ()),
+    "evaluate_retrieval": (retrieval.evaluate_retrieval, retrieval_sql.RETRIEVAL_EVALUATION_SQL, ()),
     "retrieve_for_questions": (retrieval.retrieve_for_questions, retrieval_sql.HASHED_RETRIEVAL_SQL, ()),
 }
 
@@ -81,3 +83,9 @@ def test_job_matches_reference_sql(spark, tables, name):
 
 def test_schema_columns_sorted(spark, tables):
     assert_same_rows(quality.schema_columns(spark, tables), duck(tables), quality_sql.SCHEMA_COLUMNS_SQL, ordered=True)
+
+
+def test_research_extract(spark, tables):
+    con = duck(tables)
+    con.execute("SET VARIABLE secret = 'made up for the test'")
+    assert_same_rows(research.release_research_extract(spark, tables, "made up for the test"), con, research.RESEARCH_EXTRACT_SQL)
