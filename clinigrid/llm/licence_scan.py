@@ -22,6 +22,38 @@ from clinigrid.llm.arrow_text import chunks
 #: Least Dice coefficient of a match.
 SIMILARITY = 0.8
 
+def _gnu_header(work: str, licence: str, version: str) -> str:
+    """The notice that files under a GNU licence carry."""
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {licence} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
+        f"version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        f"implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {licence} for more details. "
+        f"You should have received a copy of the GNU {licence} along with this {work}. If not, see https://www.gnu.org/licenses/."
+    )
+
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
 #: Short notices and texts of common licences, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": [
@@ -51,6 +83,11 @@ TEMPLATES = {
         "Licensed under the GNU General Public License, version 3.",
     ],
     "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-3.0-or-later": [_gnu_header("program", "General Public License", "3")],
+    "GPL-2.0-or-later": [_gnu_header("program", "General Public License", "2")],
+    "LGPL-3.0-or-later": [_gnu_header("library", "Lesser General Public License", "3")],
+    "LGPL-2.1-or-later": [_gnu_header("library", "Lesser General Public License", "2.1")],
+    "AGPL-3.0-or-later": [_gnu_header("program", "Affero General Public License", "3")],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
@@ -59,7 +96,11 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "BSD-2-Clause": [_BSD_CONDITIONS + _BSD_DISCLAIMER],
+    "BSD-3-Clause": [
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
