@@ -4,7 +4,8 @@ Entities are found by patterns. Each distinct one gets a surrogate derived from
 secret key, so it is the same wherever it occurs. Digits become digits and letters
 become letters of the same case and script, while a name gets one that fits the
 gender of its title and its script. Surrogates that collide with each other or
-with a real entity are derived again until all differ.
+with a real entity are derived again until all differ. A name found with its title
+is also replaced where the same document mentions a part of it alone.
 """
 
 from __future__ import annotations
@@ -17,16 +18,24 @@ from clinigrid.llm.staging import join_small_or_shuffled, stage
 #: Titles that tell a person's gender, in the languages covered.
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "г-н"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "г-жа"]
-
-#: Patterns in order of precedence.
+#: Titles of people of any gender.
+OTHER_TITLES = ["Dr", "Prof", "Professor", "Dra", "д-р", "доктор"]
+
+_PHONES = [
+    r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",  # +33 6 12 34 56 78
+    r"(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\d-])",  # (415) 555-2671
+    r"(?<![\d.,:/-])0(?=(?:[ /-]?\d){8,11}(?![ /-]?\d))\d{1,4}[ /-]\d{2,8}(?:[ -]\d{2,8}){0,4}",  # 030 1234567
+]
+#: Patterns in order of precedence. An address begins where a word does, or right after another entity.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?:(?<![\p{L}\p{N}])|\G)[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",
+    "phone": "|".join(_PHONES),
+    "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\p{N}])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}[\p{{Ll}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]+)?",
+    "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? \p{{Lu}}[\p{{Ll}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]+)?",
 }
 ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -89,14 +98,14 @@ def _name(value: Column, secret: str, round_: int) -> Column:
     """Title, given name and family name; each part depends on that part alone, so a name keeps its parts."""
     words = F.split(value, " ")
     title = F.element_at(words, 1)
-    male = F.regexp_replace(title, r"\.$", "").isin(MALE_TITLES)
+    male, female = (F.regexp_replace(title, r"\.$", "").isin(titles) for titles in (MALE_TITLES, FEMALE_TITLES))
     digest = lambda part: F.sha2(F.concat(F.lit(f"{secret}|name|{round_}|"), part), 512)
     parts = {}
     for script, syllables in SYLLABLES.items():
         given = digest(F.element_at(words, 2))
-        given = F.when(male, _pick(GIVEN_NAMES[script, "male"], _number(given, 0, len(GIVEN_NAMES[script, "male"])))).otherwise(
-            _pick(GIVEN_NAMES[script, "female"], _number(given, 0, len(GIVEN_NAMES[script, "female"])))
-        )
+        men, women = GIVEN_NAMES[script, "male"], GIVEN_NAMES[script, "female"]
+        pick = lambda names: _pick(names, _number(given, 0, len(names)))
+        given = F.when(male, pick(men)).when(female, pick(women)).otherwise(pick(men + women))
         own = digest(F.element_at(words, -1))
         family = F.initcap(F.concat(*[_pick(syllables, _number(own, i, len(syllables))) for i in range(4)]))
         if script == "cyrillic":
@@ -106,7 +115,7 @@ def _name(value: Column, secret: str, round_: int) -> Column:
 
 
 def surrogate(value: Column, secret: str, round_: int = 0) -> Column:
-    """The replacement of an entity. E-mail endings and country codes stay; an address stays a valid one."""
+    """The replacement of an entity. E-mail endings and codes of countries stay; an address stays a valid one."""
     kind = _kind(value)
     digest = F.sha2(F.concat(F.lit(f"{secret}|{round_}|"), value), 512)
     nothing, everything = F.lit(0), F.lit(1 << 30)
@@ -118,6 +127,7 @@ def surrogate(value: Column, secret: str, round_: int = 0) -> Column:
         .when(kind == "name", _name(value, secret, round_))
         .when(kind == "email", _same_shape(value, digest, nothing, ending))
         .when(kind == "phone", _same_shape(value, digest, code, everything))
+        .when(kind == "account", _same_shape(value, digest, F.lit(2), everything))
         .when(kind == "secret", _same_shape(value, digest, nothing, everything, HEX_ALPHABETS))
         .otherwise(_same_shape(value, digest, nothing, everything))
     )
@@ -141,10 +151,30 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     raise RuntimeError(f"no free surrogates left after {MAX_ROUNDS} rounds")
 
 
+def _woven(between: Column, replaced: Column) -> Column:
+    """The pieces ``between`` entities with ``replaced`` in their places."""
+    return F.array_join(F.flatten(F.zip_with(between, replaced, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+
+def _name_parts(known: Column) -> Column:
+    """``(part, new)`` for every word of the names among a document's entities, without their titles."""
+    names = F.filter(known, lambda e: _kind(e["value"]) == "name")
+    words = lambda value: F.slice(F.split(value, " "), 2, 2)
+    parts = F.flatten(F.transform(names, lambda e: F.arrays_zip(words(e["value"]).alias("part"), words(e["surrogate"]).alias("new"))))
+    return F.array_sort(parts)
+
+
+def _without_parts(piece: Column, parts: Column) -> Column:
+    """``piece`` with the parts of names that stand alone in it replaced."""
+    any_part = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.transform(parts, lambda p: p["part"]), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    new = lambda v: F.element_at(F.filter(parts, lambda p: p["part"] == v), 1)["new"]
+    return _woven(F.split(piece, any_part, -1), F.transform(F.regexp_extract_all(piece, any_part, F.lit(0)), new))
+
+
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with surrogates for all entities in ``text``, and their number in ``n_entities`` (replacing such a column).
 
-    Null texts stay null and have none. In rows without a key, entities get
+    Null texts stay null and have none. Parts of names that stand alone are replaced, but not counted. In rows without a key, entities get
     their first surrogate without the check for collisions.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -158,10 +188,11 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key:
     packed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct(*docs.columns).alias("row"))
     packed = packed.withColumn("values", found)
     joined = join_small_or_shuffled(packed, known, "key", "left", "known").withColumn("names", F.map_from_entries("known"))
+    joined = joined.withColumn("parts", _name_parts(F.col("known")))
     between = F.split("text", ANY_ENTITY, -1)
+    between = F.when(F.size("parts") > 0, F.transform(between, lambda b: _without_parts(b, F.col("parts")))).otherwise(between)
     replaced = F.transform("values", lambda v: F.coalesce(F.try_element_at("names", v), surrogate(v, secret)))
-    woven = F.array_join(F.flatten(F.zip_with(between, replaced, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = F.when(F.size("values") > 0, woven).otherwise(F.col("text"))
+    changed = F.when(F.size("values") > 0, _woven(between, replaced)).otherwise(F.col("text"))
     columns = [changed.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != "n_entities"]
     return joined.select(*columns, F.coalesce(F.array_size("values"), F.lit(0)).alias("n_entities"))
 

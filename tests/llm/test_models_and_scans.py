@@ -134,3 +134,24 @@ def test_surrogates_keep_format_and_identity(spark):
     assert not any(v in new for v in ("ann.7", "555-7713", "10.1.2.3", "Schmidt", "Иванова", "4929348385146306"))
     assert got[2].text.split()[1] == new.split()[2] and got[3].text is None and got[4].text == "no data"
     assert "10.1.2.3" not in got[None].text
+
+
+def test_surrogates_cover_national_formats_and_later_mentions(spark):
+    private = ["(415) 555-2671", "415-555-2671", "+33 6 12 34 56 78", "030 1234567", "+4930123456", "GB29 NWBK 6016 1331 9268 19"]
+    text = "; ".join(private) + ". Dr Jane Roe met Mr John Smith. Smith said: Roe's smithy, not Smithson. John left."
+    kept = "On 01-02-2020 at 10:05 we counted 1 000 000 items, 3.14159 and 2020-01-05 12:30."
+    docs = spark.createDataFrame([(1, text), (2, kept)], SCHEMA)
+    got = {r.doc_id: r for r in replace_personal_data(docs, "key").collect()}
+    new = got[1].text
+    assert not any(re.search(rf"(?<!\w){re.escape(p)}(?!\w)", new) for p in [*private, "Jane", "Roe", "John", "Smith"])
+    shape = r"Dr \w+ (\w+) met Mr (\w+) (\w+)\. \3 said: \1's smithy, not Smithson\. \2 left\."
+    assert re.search(shape, new) and "GB" in new and "+33 " in new and got[1].n_entities == 8
+    assert got[2].text == kept and got[2].n_entities == 0
+
+
+def test_file_headers_of_free_licences_are_found(spark):
+    gpl = TEMPLATES["GPL-3.0-or-later"][0].replace("see https://www.gnu.org/licenses/", "write to the Free Software Foundation")
+    texts = [gpl, TEMPLATES["LGPL-2.1-or-later"][0], TEMPLATES["BSD-2-Clause"][0], TEMPLATES["BSD-3-Clause"][1], TEMPLATES["GPL-2.0-or-later"][0]]
+    found = find_licences(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    names = ["GPL-3.0-or-later", "LGPL-2.1-or-later", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-or-later"]
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(names))
