@@ -22,7 +22,7 @@ FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 OTHER_TITLES = ["Dr", "Prof", "Professor", "Dra", "д-р", "доктор"]
 
 _PHONES = [
-    r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",  # +33 6 12 34 56 78
+    r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{3,4}(?:[ .-]?\d{3,4}|(?:[ .-]\d{2}){2})|(?:[ .-]?\d{2}){4})(?!\.?\d)",  # +33 6 12 34 56 78
     r"(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\d-])",  # (415) 555-2671
     r"(?<![\d.,:/-])0(?=(?:[ /-]?\d){8,11}(?![ /-]?\d))\d{1,4}[ /-]\d{2,8}(?:[ -]\d{2,8}){0,4}",  # 030 1234567
 ]
@@ -37,7 +37,8 @@ PATTERNS = {
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
     "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? \p{{Lu}}[\p{{Ll}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]+)?",
 }
-ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Only places where one can begin are tried: digits, signs, starts of words, and ends of other entities.
+ANY_ENTITY = rf"(?:(?=[\d+(])|(?<!\p{{L}})|\G)(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
 
 #: Given names by script and gender.
 GIVEN_NAMES = {

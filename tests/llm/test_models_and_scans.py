@@ -137,7 +137,7 @@ def test_surrogates_keep_format_and_identity(spark):
 
 
 def test_surrogates_cover_national_formats_and_later_mentions(spark):
-    private = ["(415) 555-2671", "415-555-2671", "+33 6 12 34 56 78", "030 1234567", "+4930123456", "GB29 NWBK 6016 1331 9268 19"]
+    private = ["(415) 555-2671", "415-555-2671", "+33 6 12 34 56 78", "030 1234567", "+4930123456", "GB29 NWBK 6016 1331 9268 19", "+1 (826) 555-4081 190.137.223.204"]
     text = "; ".join(private) + ". Dr Jane Roe met Mr John Smith. Smith said: Roe's smithy, not Smithson. John left."
     kept = "On 01-02-2020 at 10:05 we counted 1 000 000 items, 3.14159 and 2020-01-05 12:30."
     docs = spark.createDataFrame([(1, text), (2, kept)], SCHEMA)
@@ -145,7 +145,7 @@ def test_surrogates_cover_national_formats_and_later_mentions(spark):
     new = got[1].text
     assert not any(re.search(rf"(?<!\w){re.escape(p)}(?!\w)", new) for p in [*private, "Jane", "Roe", "John", "Smith"])
     shape = r"Dr \w+ (\w+) met Mr (\w+) (\w+)\. \3 said: \1's smithy, not Smithson\. \2 left\."
-    assert re.search(shape, new) and "GB" in new and "+33 " in new and got[1].n_entities == 8
+    assert re.search(shape, new) and "GB" in new and "+33 " in new and got[1].n_entities == 10
     assert got[2].text == kept and got[2].n_entities == 0
 
 
