@@ -6,7 +6,10 @@ import glob
 import json
 import math
 import tempfile
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,7 +261,6 @@ def test_payload_checks_equal_brute_force(spark):
 
 
 def test_model_encoder_equals_direct_call(spark, small):
-    import numpy as np
 
     out = retrieval.embed_texts_model(spark, small).filter(F.col("kind") == "question")
     texts = {str(r.question_id): r.question for r in retrieval.questions(spark, small).collect()}
@@ -445,7 +447,6 @@ def test_text_typed_extract_reports_every_broken_rule(spark):
 
 
 def test_blocked_join_equals_brute_force_with_a_hot_tenant(spark):
-    import numpy as np
 
     # Vectors made up for the test; tenant "hot" holds a third of the documents.
     rng = np.random.default_rng(3)
@@ -543,6 +544,26 @@ def test_heavily_repeated_record_costs_k_rows(spark):
     assert got == [(1, 1, "many", 0.0), (1, 2, "many", 0.0), (2, 1, "a", 0.0), (2, 2, "b", 0.4)]
 
 
+def test_scoring_a_large_block_takes_little_memory():
+    # Vectors made up for the test; half of the questions ask the same.
+    rng = np.random.default_rng(5)
+    asked, held = rng.normal(size=(2048, 4)).astype("float32"), rng.normal(size=(8192, 4)).astype("float32")
+    asked[1::2] = asked[1]
+    questions = pa.table({"question_id": np.arange(2048), "embedding": asked.tolist()})
+    docs = pa.table({
+        "tenant_id": ["t"] * 8192, "id": [f"{i:05d}" for i in range(8192)], "payload": pa.nulls(8192, pa.string()),
+        "embedding": held.tolist(), "copies": np.ones(8192, dtype="int64")})
+    tracemalloc.start()
+    hits = neighbours._score_group(questions, docs, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    distances = sum((asked[:, None, i].astype("float64") - held[None, :, i]) ** 2 for i in range(4)).round(6)
+    want = np.argsort(distances, axis=1, kind="stable")[:, :2]
+    assert hits["question_id"].to_pylist() == np.repeat(np.arange(2048), 2).tolist()
+    assert hits["id"].to_pylist() == [f"{i:05d}" for i in want.ravel()]
+
+
 def test_rejected_payloads_are_written_with_their_reason(spark, tables):
     before = set(glob.glob(f"{workspace(spark)}/rejected-payloads-*"))
     rejected = arrivals.validate_arrival_payloads(spark, tables).filter("reason IS NOT NULL")
