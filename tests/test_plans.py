@@ -92,6 +92,12 @@ def splitting(spark):
         spark.conf.unset(name)
 
 
+def test_vectors_of_one_encoder_are_not_taken_to_one_task(spark, splitting, tables):
+    joined = neighbours.similarity_join(retrieval.question_vectors(spark, tables), retrieval.record_vectors(spark, tables), 2)
+    by_encoder = [line for line in _plan(joined).splitlines() if "Join" in line and "encoder_id" in line]
+    assert by_encoder and all("BroadcastHashJoin" in line for line in by_encoder)
+
+
 def _hot(spark):
     """Made-up rows, nine in ten of which have key 7."""
     ids = spark.range(0, 40_000, numPartitions=8)
