@@ -147,11 +147,12 @@ def hospital_patient_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_hospital_resources(mapped: DataFrame, out: str) -> None:
-    """Write accepted resources as JSON lines, one folder per type, and rejects with their reason."""
-    staged = f"{out}/_mapped"
-    mapped.write.partitionBy("resource_type").parquet(staged)
-    rows = mapped.sparkSession.read.parquet(staged)
-    accepted = rows.filter(F.col("reject_reason").isNull())
+    """Write accepted resources as JSON lines, one folder per type, and rejects with their reason.
+
+    Each folder is written straight from the rows of its type.  Staging all types in one
+    partitioned write would sort every task's rows by type, in memory that grows with the files read.
+    """
+    accepted = mapped.filter(F.col("reject_reason").isNull())
     for resource_type in schemas.RESOURCE_TYPES:
         (
             accepted.filter(F.col("resource_type") == resource_type)
@@ -159,7 +160,7 @@ def write_hospital_resources(mapped: DataFrame, out: str) -> None:
             .write
             .text(f"{out}/{resource_type}")
         )
-    rows.filter(F.col("reject_reason").isNotNull()).select(
+    mapped.filter(F.col("reject_reason").isNotNull()).select(
         "resource_type", "id", F.col("reject_reason").alias("reason")
     ).write.json(f"{out}/rejects")
 

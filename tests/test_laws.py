@@ -529,6 +529,15 @@ def test_sync_quarantines_patients_without_gender(spark):
     assert sorted(r.id for r in stored.collect()) == ["1", "3"]
 
 
+def test_extract_writes_each_resource_once(spark, small):
+    mapped = hospital.mapped_hospital(read_patients(spark, small), read_visits(spark, small), read_labs(spark, small))
+    out = _folder()
+    hospital.write_hospital_resources(mapped, out)
+    assert {path.rsplit("/", 1)[1] for path in glob.glob(f"{out}/*")} == {"patient", "encounter", "observation", "rejects"}
+    n = sum(spark.read.text(f"{out}/{name}").count() for name in ("patient", "encounter", "observation", "rejects"))
+    assert n == mapped.count()
+
+
 def test_repeat_rows_counts_exactly(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1023), ("d", 1024), ("e", 1025), ("f", 5000)], "k string, n long")
     got = {r.k: r.c for r in ingest.repeat_rows(df).groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
