@@ -538,6 +538,20 @@ def test_extract_writes_each_resource_once(spark, small):
     assert n == mapped.count()
 
 
+def test_key_holders_carry_no_resource_text(spark):
+    # Submissions made up for the test; two rows differ in their text only.
+    rows = [(1, "patient", "h", "7", "b" * 9000), (1, "patient", "h", "7", "a" * 9000), (2, "patient", "h", "7", "c" * 9000)]
+    submissions = spark.createDataFrame(
+        [(*row, None, 1) for row in rows],
+        "seq long, resource_type string, tenant_id string, id string, resource string, reason string, copies long")
+    stored = submissions.select("resource_type", "id", "tenant_id").limit(0)
+    (holder,) = ingest.key_holders(submissions, stored).collect()
+    assert max(len(value) for value in holder if isinstance(value, (str, bytes, bytearray))) <= 16
+    receipts = ingest.weighted_receipts(submissions, stored).collect()
+    assert sorted((r.seq, r.status, (r.resource or "")[:1]) for r in receipts) == [
+        (1, "duplicate", ""), (1, "inserted", "a"), (2, "duplicate", "")]
+
+
 def test_repeat_rows_counts_exactly(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1023), ("d", 1024), ("e", 1025), ("f", 5000)], "k string, n long")
     got = {r.k: r.c for r in ingest.repeat_rows(df).groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
