@@ -587,6 +587,35 @@ def test_scoring_a_large_block_takes_little_memory():
     assert hits["id"].to_pylist() == [f"{i:05d}" for i in want.ravel()]
 
 
+def test_groups_of_blocks_are_dealt_over_tasks_of_their_own(spark, monkeypatch):
+    # Vectors made up for the test: 8 blocks of questions and 8 of documents.
+    monkeypatch.setattr(neighbours, "ROWS_PER_TASK", 64)
+    rows = spark.range(400).select(
+        F.col("id").alias("question_id"), F.col("id").cast("string"), F.lit("t").alias("tenant_id"), F.lit("e").alias("encoder_id"),
+        F.array(F.col("id").cast("float"), F.lit(1.0).cast("float")).alias("embedding"))
+    hits = neighbours.nearest_in_cells(rows, rows.drop("question_id"), ["encoder_id"], question_block=50, document_block=50)
+    tasks = hits.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 64 and max(t["count"] for t in tasks) < 2 * 100
+
+
+def test_documents_stream_past_the_questions_of_their_group(monkeypatch):
+    # Vectors made up for the test; two questions ask the same.
+    monkeypatch.setattr(neighbours, "_DOCUMENTS_AT_ONCE", 10)
+    questions = [(0, 7, [3.1]), (0, 8, [50.0]), (0, 9, [3.1])]
+    held = [(1, None, [float(i)]) for i in range(95)]
+    table = pa.table({
+        "_cell": [0] * 98, "_qb": [0] * 98, "_db": [0] * 98, "_side": [r[0] for r in questions + held],
+        "question_id": pa.array([r[1] for r in questions + held], pa.int64()), "tenant_id": ["t"] * 98,
+        "id": [f"{i - 3:02d}" for i in range(98)], "embedding": pa.array([r[2] for r in questions + held], pa.list_(pa.float32())),
+        "payload": pa.nulls(98, pa.string()), "copies": [1] * 98})
+    sizes, score = [], neighbours._score_group
+    monkeypatch.setattr(neighbours, "_score_group", lambda q, d, k: sizes.append((len(q), len(d))) or score(q, d, k))
+    hits = pa.Table.from_batches(neighbours._score_groups(iter(table.to_batches(max_chunksize=7)), 2))
+    assert set(zip(hits["question_id"].to_pylist(), hits["id"].to_pylist())) == {
+        (7, "03"), (7, "04"), (8, "50"), (8, "49"), (9, "03"), (9, "04")}
+    assert len(sizes) > 5 and max(n for _, n in sizes) < 20 and {n for n, _ in sizes} == {2}
+
+
 def test_rejected_payloads_are_written_with_their_reason(spark, tables):
     before = set(glob.glob(f"{workspace(spark)}/rejected-payloads-*"))
     rejected = arrivals.validate_arrival_payloads(spark, tables).filter("reason IS NOT NULL")
