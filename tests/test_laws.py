@@ -552,6 +552,19 @@ def test_key_holders_carry_no_resource_text(spark):
         (1, "duplicate", ""), (1, "inserted", "a"), (2, "duplicate", "")]
 
 
+def test_texts_are_compared_only_where_a_key_repeats(spark):
+    # Submissions made up for the test; key 8 comes once, key 7 twice.
+    rows = [(1, "patient", "h", "7", "b"), (1, "patient", "h", "7", "a"), (2, "patient", "h", "8", "c")]
+    submissions = spark.createDataFrame(
+        [(*row, None, 1) for row in rows],
+        "seq long, resource_type string, tenant_id string, id string, resource string, reason string, copies long")
+    stored = submissions.select("resource_type", "id", "tenant_id").limit(0)
+    assert {r.id: r.win_digest is None for r in ingest.key_holders(submissions, stored).collect()} == {"7": False, "8": True}
+    receipts = ingest.weighted_receipts(submissions, stored).collect()
+    assert sorted((r.id, r.status, r.resource or "") for r in receipts) == [
+        ("7", "duplicate", ""), ("7", "inserted", "a"), ("8", "inserted", "c")]
+
+
 def test_repeat_rows_counts_exactly(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1023), ("d", 1024), ("e", 1025), ("f", 5000)], "k string, n long")
     got = {r.k: r.c for r in ingest.repeat_rows(df).groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
