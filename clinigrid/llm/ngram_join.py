@@ -10,12 +10,14 @@ sets.
 A group of n near copies has about n * n links. They are never all listed: each
 document is first compared with the smallest document of every column it is in.
 Only documents that are then still in different groups are multiplied, in blocks
-of bounded size.
+of bounded size. A block first names its documents that may be similar to another
+one. These come back with their whole sets, and a block then lists no more links
+than connect what its links connect, fewer than it has documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +41,10 @@ from clinigrid.llm.staging import join_small_or_shuffled, stage
 WORDS = 5
 #: Least similarity, in hundredths.
 PERCENT = 75
-#: In a column with at most this many rows, unresolved pairs are listed at once; larger ones are multiplied in blocks.
+#: A column with at most this many rows is one block, to which each row is sent once; larger ones are cut into blocks.
 SMALL_COLUMN = 64
 #: Rows of a block of the matrix product, and columns multiplied at once.
 BLOCK_ROWS, BLOCK_COLUMNS = 1024, 2048
-#: Longs of a set's signature.
-SIGNATURE_LONGS = 16
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,17 +71,8 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, np.uint64), *sets]), cuts
 
 
-def _signature(mixed: np.ndarray) -> np.ndarray:
-    """For each remainder of the set's hashes whether an odd number of them has it, as bits.
-
-    Signatures of two sets differ in no more bits than the sets have members that are not common.
-    """
-    odd = np.bincount((mixed % np.uint64(64 * SIGNATURE_LONGS)).astype(np.int64), minlength=64 * SIGNATURE_LONGS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
 def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """For each row its key, set size ``n``, checksums, its signature, and the first n-grams, rare and frequent ones apart."""
+    """For each row its key, set size ``n``, checksums, and the first n-grams, rare and frequent ones apart."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,26 +80,24 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             hashes, cuts = shingle_hashes(batch.column("text"))
             common = is_among(hashes, shared.value)
             mixed = mix(hashes)
-            rare, often, sums, signatures = [], [], [], [np.empty(0, np.int64)]
+            rare, often, sums = [], [], []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 own, is_common = hashes[a:b], common[a:b]
                 length = (b - a) - -(-PERCENT * (b - a) // 100) + 1 if b > a else 0
                 rare.append(own[~is_common][:length])
                 often.append(own[is_common][: length - len(rare[-1])])
                 sums.append((own.sum(), mixed[a:b].sum()))
-                signatures.append(_signature(mixed[a:b]))
             sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
             lists = [
                 list_array(pa.array(np.concatenate(part).view(np.int64)), np.array([len(p) for p in part]))
                 for part in (rare, often)
             ]
-            lists.append(list_array(pa.array(np.concatenate(signatures)), np.full(len(sums), SIGNATURE_LONGS)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(np.diff(cuts)), pa.array(sums[:, 0]), pa.array(sums[:, 1]), *lists],
-                names=["key", "n", "sum_a", "sum_b", "rare", "often", "signature"],
+                names=["key", "n", "sum_a", "sum_b", "rare", "often"],
             )
 
-    schema = "key long, n long, sum_a long, sum_b long, rare array<long>, often array<long>, signature array<long>"
+    schema = "key long, n long, sum_a long, sum_b long, rare array<long>, often array<long>"
     return docs.mapInArrow(prefixes, schema)
 
 
@@ -145,6 +134,19 @@ def _columns(prefixes: DataFrame) -> DataFrame:
     return often.unionByName(rare).where("rows > 1").drop("rows")
 
 
+def _whole_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key`` and all ``grams`` of the rows of ``docs`` with one of ``keys``, which are staged."""
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            hashes, cuts = shingle_hashes(batch.column("text"))
+            column = list_array(pa.array(hashes.view(np.int64)), np.diff(cuts))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), column], names=["key", "grams"])
+
+    texts = join_small_or_shuffled(docs, keys, "key", "left_semi").select("key", "text")
+    return stage(texts.mapInArrow(whole_sets, "key long, grams array<long>"), "likely-sets")
+
+
 def _links(pairs: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, n_a, b, n_b) that are similar enough, as edges (a, b). ``own`` has each row's shared ``grams``."""
     side = lambda s: own.select(F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("grams").alias(f"grams_{s}"))
@@ -153,91 +155,84 @@ def _links(pairs: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
     possible = overlap + F.greatest(_after_prefix(n_a), _after_prefix(n_b)) >= _needed(n_a, n_b)
     likely = pairs.join(side("a"), ["a", "n_a"]).join(side("b"), ["b", "n_b"]).where(possible)
     likely = stage(likely.select("a", "b").distinct(), "likely-pairs")
-    involved = stage(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "likely-keys")
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            hashes, cuts = shingle_hashes(batch.column("text"))
-            column = list_array(pa.array(hashes.view(np.int64)), np.diff(cuts))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), column], names=["key", "grams"])
-
-    texts = join_small_or_shuffled(docs, involved, "key", "left_semi").select("key", "text")
-    sets = stage(texts.mapInArrow(whole_sets, "key long, grams array<long>"), "likely-sets")
+    sets = _whole_sets(docs, stage(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "likely-keys"))
     side = lambda s: sets.select(F.col("key").alias(s), F.col("grams").alias(f"grams_{s}"))
     union = F.size("grams_a") + F.size("grams_b") - overlap
     similar = likely.join(side("a"), "a").join(side("b"), "b").where(100 * overlap >= PERCENT * union)
     return stage(similar.select("a", "b"), "links")
 
 
-def _unresolved_pairs(entries: DataFrame, own: DataFrame, groups: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs in different groups that share a column and whose overlap in the prefixes suffices for their sizes.
+def _mixed_columns(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of columns whose rows are in different groups, with their ``component`` and the column's ``main`` one.
 
-    Pairs whose signatures differ in more bits than similar sets have members that are not common are left out.
+    The n-grams of one shared passage have columns with the same rows. They are taken as one.
     """
     grouped = join_small_or_shuffled(entries, groups.withColumnRenamed("node", "key"), "key", "left")
-    grouped = grouped.select("gram", "key", "n", "at", F.coalesce("component", "key").alias("component"))
-    members = [F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"keys_{i}") for i in (1, 2)]
-    sizes = grouped.groupBy("gram", "component").agg(F.count("*").alias("rows"), *members)
+    grouped = grouped.select("gram", "key", "n", F.coalesce("component", "key").alias("component"))
+    # Sums of 32 bits each, so that they neither overflow nor cancel where a key comes twice.
+    sums = [f"keys_{i}" for i in range(3)]
+    hashes = [F.sum(F.shiftright(F.xxhash64("key", "n", F.lit(i)), 32)).alias(s) for i, s in enumerate(sums)]
+    sizes = grouped.groupBy("gram", "component").agg(F.count("*").alias("rows"), *hashes)
     mixed = sizes.groupBy("gram").agg(
         F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("parts"),
-        F.sum("rows").alias("rows"), F.bit_xor("keys_1").alias("keys_1"), F.bit_xor("keys_2").alias("keys_2"),
+        F.sum("rows").alias("rows"), *[F.sum(s).alias(s) for s in sums],
     )
-    mixed = stage(mixed.where("parts > 1").drop("parts"), "mixed-columns")
-    # The n-grams of one shared passage have columns with the same rows. They are taken as one, so that its pairs
-    # are listed once; the first of the n-grams decides by its places, as it would alone.
-    few = grouped.join(mixed.where(F.col("rows") <= SMALL_COLUMN), "gram")
-    few = few.groupBy("rows", "keys_1", "keys_2", "key", "n", "component", "main").agg(F.min("at").alias("at"))
-    few = few.withColumn("gram", F.struct("rows", "keys_1", "keys_2")).join(signatures, ["key", "n"])
-    outside = few.where("component <> main").select("gram", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("of_a"), F.col("signature").alias("bits_a"))
-    inside = few.select("gram", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("component").alias("of_b"), F.col("signature").alias("bits_b"))
-    suffices = _can_suffice(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"))
-    differing = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(SIGNATURE_LONGS))
-    alike = differing <= F.col("n_a") + F.col("n_b") - 2 * _needed(F.col("n_a"), F.col("n_b"))
-    listed = outside.join(inside, "gram").where((F.col("of_a") != F.col("of_b")) & suffices & alike)
-    listed = listed.select("a", "n_a", "b", "n_b")
-
-    mixed = mixed.where(F.col("rows") > SMALL_COLUMN)
-    mixed = mixed.select("gram", "main", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
-    rows = grouped.join(mixed, "gram")
-    multiplied_grams = rows.groupBy("key", "n").agg(F.collect_set("gram").alias("first"))
-    ordered = F.concat("first", F.array_except("grams", "first")).alias("grams")
-    rows = rows.join(own.join(multiplied_grams, ["key", "n"]).select("key", "n", ordered, F.size("first").alias("n_first")), ["key", "n"])
-    block, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # Left: rows outside the column's main group. Right: all rows. Every left block meets every right one.
-    left = rows.where("component <> main").withColumn("i", block).withColumn("j", every).withColumn("left", F.lit(True))
-    right = rows.withColumn("j", block).withColumn("i", every).withColumn("left", F.lit(False))
-    blocks = left.unionByName(right).select("gram", "i", "j", "left", "key", "n", "component", "n_first", "grams")
-    blocks = blocks.repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j")
-    multiplied = blocks.mapInArrow(_multiply_blocks, "a long, n_a long, b long, n_b long")
-    return listed.unionByName(multiplied).distinct()
+    mixed = mixed.where("parts > 1").groupBy("rows", *sums).agg(F.min("gram").alias("gram"), F.min("main").alias("main"))
+    return stage(grouped.join(stage(mixed.drop(*sums), "mixed-columns"), "gram"), "mixed-rows")
+
 
+def _unresolved_links(entries: DataFrame, own: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect all similar rows which ``groups`` has in different groups."""
+    rows = _mixed_columns(entries, groups)
+    multiplied = rows.groupBy("key", "n").agg(F.collect_set("gram").alias("first"))
+    ordered = F.concat("first", F.array_except("grams", "first")).alias("grams")
+    grams = own.join(multiplied, ["key", "n"]).select("key", "n", ordered, F.size("first").alias("n_first"))
 
-def _multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Overlap counts of every block, whose rows come one after another."""
-    names = ["a", "n_a", "b", "n_b"]
+    outside, yes, no = F.col("component") != F.col("main"), F.lit(True), F.lit(False)
+    place = lambda df, i, j, left, right: df.select(
+        "gram", i.cast("int").alias("i"), j.cast("int").alias("j"), left.alias("left"), right.alias("right"), "key", "n", "component"
+    )
+    small, large = rows.where(F.col("rows") <= SMALL_COLUMN), rows.where(F.col("rows") > SMALL_COLUMN)
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
+    block, every = F.pmod(F.xxhash64("key"), blocks), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    large = large.withColumn("block", block).withColumn("other", every)
+    # Left: rows outside the column's main group. Right: all rows. Every left block meets every right one.
+    placed = place(small, F.lit(0), F.lit(0), outside, yes)
+    placed = placed.unionByName(place(large.where(outside), F.col("block"), F.col("other"), yes, no))
+    placed = placed.unionByName(place(large, F.col("other"), F.col("block"), no, yes))
+
+    by_block = lambda df: df.repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "key")
+    schema = "gram long, i int, j int, left boolean, right boolean, key long, component long"
+    possible = by_block(placed.join(grams, ["key", "n"])).mapInArrow(lambda b: _each_block(b, _possible_rows), schema)
+    possible = stage(possible, "possible-rows")
+    sets = _whole_sets(docs, stage(possible.select("key").distinct(), "possible-keys"))
+    found = by_block(possible.join(sets, "key")).mapInArrow(lambda b: _each_block(b, _connecting_links), "a long, b long")
+    return stage(found.distinct(), "links")
+
+
+def _each_block(
+    batches: Iterator[pa.RecordBatch], work: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    """``work`` on every block, whose rows come one after another: its rows, their n-grams and the bounds of these."""
     waiting: pa.Table | None = None
 
-    def multiply(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
-        cuts = _block_cuts(table)
-        column = {c: table.column(c).to_numpy() for c in ("gram", "left", "key", "n", "component", "n_first")}
+    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table, cuts = table.combine_chunks(), _block_cuts(table)
         lists = table.column("grams").chunk(0)
         flat, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-        found = [np.empty((0, 4), np.int64)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            found.append(_block_pairs({c: v[a:b] for c, v in column.items()}, flat[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]))
-        pairs = np.concatenate(found)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, i]) for i in range(4)], names=names)
+        rows = table.drop_columns(["grams"])
+        found = [work(rows.slice(a, b - a), flat[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]) for a, b in zip(cuts[:-1], cuts[1:])]
+        yield from pa.concat_tables(found).combine_chunks().to_batches()
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
         waiting = table if waiting is None else pa.concat_tables([waiting, table])
         last = int(_block_cuts(waiting)[-2]) if waiting.num_rows else 0
         if last:
-            yield multiply(waiting.slice(0, last))
+            yield from run(waiting.slice(0, last))
             waiting = waiting.slice(last)
     if waiting is not None and waiting.num_rows:
-        yield multiply(waiting)
+        yield from run(waiting)
 
 
 def _block_cuts(table: pa.Table) -> np.ndarray:
@@ -246,38 +241,85 @@ def _block_cuts(table: pa.Table) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [table.num_rows]])
 
 
-def _block_pairs(rows: dict[str, np.ndarray], flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Pairs of a left and a right row that may be similar, listed only in the first of their common columns that are multiplied.
+def _sides(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's left rows, its right rows, and which pairs of them are in different groups."""
+    left, right = (np.flatnonzero(rows.column(c).to_numpy()) for c in ("left", "right"))
+    component = rows.column("component").to_numpy()
+    return left, right, component[left][:, None] != component[right][None, :]
+
+
+def _overlaps(column: np.ndarray, bounds: np.ndarray, begin: int, end: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left and right row how many columns from ``begin`` to ``end`` they have in common."""
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(begin, end, BLOCK_COLUMNS):
+        stop = min(end, start + BLOCK_COLUMNS)
+        inside = (column >= start) & (column < stop)
+        incidence = np.zeros((len(bounds) - 1, stop - start), np.float32)
+        incidence[row[inside], column[inside] - start] = 1
+        total += incidence[left] @ incidence[right].T
+    return total
+
+
+def _possible_rows(rows: pa.Table, flat: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """The rows that may be similar to one on the other side, by the n-grams of their prefixes.
 
-    Each row's n-grams begin with the ``n_first`` whose columns are multiplied. Small columns do not count here:
-    they leave out pairs by the place of the n-gram, so a pair that shares one may still be listed nowhere else.
+    A pair counts only in the first of its common columns that are multiplied. Each row's n-grams begin
+    with the ``n_first`` whose columns are.
     """
+    left, right, fits = _sides(rows)
     grams, column = np.unique(flat, return_inverse=True)
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    left, right = np.flatnonzero(rows["left"]), np.flatnonzero(~rows["left"])
+    place = np.arange(len(flat)) - np.repeat(bounds[:-1], np.diff(bounds))
     before = np.zeros(len(grams), bool)
-    before[column[np.arange(len(flat)) - bounds[:-1][row] < rows["n_first"][row]]] = True
-    before[np.searchsorted(grams, rows["gram"][0]) :] = False
+    before[column[place < np.repeat(rows.column("n_first").to_numpy(), np.diff(bounds))]] = True
+    before[np.searchsorted(grams, rows.column("gram")[0].as_py()) :] = False
     # Number the earlier multiplied columns first, all others after them.
     own = int(before.sum())
     column = np.where(before, np.cumsum(before) - 1, own + np.cumsum(~before) - 1)[column]
-    earlier, overlap = (np.zeros((len(left), len(right)), np.float32) for _ in range(2))
-    for total, begin, end in ((earlier, 0, own), (overlap, own, len(grams))):
-        for start in range(begin, end, BLOCK_COLUMNS):
-            stop = min(end, start + BLOCK_COLUMNS)
-            inside = (column >= start) & (column < stop)
-            incidence = np.zeros((len(bounds) - 1, stop - start), np.float32)
-            incidence[row[inside], column[inside] - start] = 1
-            total += incidence[left] @ incidence[right].T
-    n_a, n_b = rows["n"][left][:, None], rows["n"][right][None, :]
+    n = rows.column("n").to_numpy()
+    n_a, n_b = n[left][:, None], n[right][None, :]
     after = lambda n: -(-PERCENT * n // 100) - 1
     needed = -(-PERCENT * (n_a + n_b) // (100 + PERCENT))
-    fits = (earlier == 0) & (rows["component"][left][:, None] != rows["component"][right][None, :])
     fits &= 100 * np.minimum(n_a, n_b) >= PERCENT * np.maximum(n_a, n_b)
-    fits &= overlap + np.maximum(after(n_a), after(n_b)) >= needed
-    a, b = np.nonzero(fits)
-    a, b = left[a], right[b]
-    return np.stack([rows["key"][a], rows["n"][a], rows["key"][b], rows["n"][b]], axis=1)
+    fits &= _overlaps(column, bounds, 0, own, left, right) == 0
+    fits &= _overlaps(column, bounds, own, len(grams), left, right) + np.maximum(after(n_a), after(n_b)) >= needed
+    sides = np.zeros((2, len(rows)), bool)
+    sides[0, left], sides[1, right] = fits.any(axis=1), fits.any(axis=0)
+    rows = rows.select(["gram", "i", "j", "left", "right", "key", "component"])
+    rows = rows.set_column(3, "left", pa.array(sides[0])).set_column(4, "right", pa.array(sides[1]))
+    return rows.filter(pa.array(sides.any(axis=0)))
+
+
+def _connecting_links(rows: pa.Table, flat: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """Links between left and right rows, by their whole sets: so many that they connect what all links connect."""
+    left, right, linked = _sides(rows)
+    grams, column = np.unique(flat, return_inverse=True)
+    overlap, n = _overlaps(column, bounds, 0, len(grams), left, right), np.diff(bounds)
+    linked &= 100 * overlap >= PERCENT * (n[left][:, None] + n[right][None, :] - overlap)
+    a, b = _spanning_pairs(linked)
+    key = rows.column("key").to_numpy()
+    return pa.table({"a": key[left[a]], "b": key[right[b]]})
+
+
+def _spanning_pairs(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``linked`` that connect the same rows and columns as all its true places, each row or column reached once."""
+    new_row, new_column = np.ones(linked.shape[0], bool), np.ones(linked.shape[1], bool)
+    pairs = [np.empty((2, 0), np.int64)]
+    for start in np.flatnonzero(linked.any(axis=1)):
+        reached = [start] if new_row[start] else []
+        new_row[start] = False
+        while reached:
+            row = reached.pop()
+            columns = np.flatnonzero(linked[row] & new_column)
+            new_column[columns] = False
+            pairs.append(np.stack([np.full(len(columns), row), columns]))
+            for column in columns:
+                rows = np.flatnonzero(linked[:, column] & new_row)
+                new_row[rows] = False
+                pairs.append(np.stack([rows, np.full(len(rows), column)]))
+                reached.extend(rows)
+    a, b = np.concatenate(pairs, axis=1)
+    return a, b
 
 
 def group_similar(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -305,9 +347,10 @@ def group_similar(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
         F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("head.key").alias("b"), F.col("head.n").alias("n_b")
     )
     links = _links(near_head.distinct(), own, docs)
-    signatures = linkable.select("key", "n", "signature").distinct()
-    more = _links(_unresolved_pairs(entries, own, connected_components(links), signatures), own, docs)
-    edges = links.unionByName(more).unionByName(copies.select(F.col("key").alias("a"), F.col("first").alias("b")))
+    near = connected_components(links)
+    edges = near.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    edges = edges.unionByName(_unresolved_links(entries, own, near, docs))
+    edges = edges.unionByName(copies.select(F.col("key").alias("a"), F.col("first").alias("b")))
     groups = stage(connected_components(edges), "groups")
     found = join_small_or_shuffled(every.select("key", "n"), groups.withColumnRenamed("node", "key"), "key", "left")
     return found.select(

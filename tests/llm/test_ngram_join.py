@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 
 from clinigrid.llm import ngram_join
+from clinigrid.llm.components import connected_components
 from clinigrid.llm.ngram_join import group_similar, keep_one_of_similar, shingle_hashes
 
 
@@ -67,3 +68,22 @@ def test_smallest_of_a_group_stays_and_empty_tables_pass(spark):
     docs = spark.createDataFrame([(5, text, 1), (3, text, 2), (None, text, 3), (9, "x", 4)], "doc_id long, text string, n int")
     assert {r.n for r in keep_one_of_similar(docs).collect()} == {2, 3, 4}
     assert keep_one_of_similar(docs.limit(0)).collect() == []
+
+
+def test_links_listed_for_near_copies_grow_with_their_number(spark, monkeypatch):
+    """Short parts of the copies come first and are unlike them, so comparing with the smallest joins few copies."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    base, copies = words(60), 100
+    rows = [(i, " ".join(base[i : i + 20])) for i in range(41)]
+    rows += [(100 + i, " ".join(base + words(1))) for i in range(copies)]
+    listed = []
+
+    def components(edges):
+        listed.append(edges.count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(ngram_join, "connected_components", components)
+    groups = group_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == _groups(rows)
+    assert max(listed) < 10 * len(rows)
