@@ -116,12 +116,24 @@ def _after_prefix(n: Column) -> Column:
     return F.ceil(PERCENT * n / 100) - 1
 
 
+def _upper_half(gram: Column) -> Column:
+    return F.shiftright(gram, 32).cast("int")
+
+
+def _short(grams: Column) -> Column:
+    """The distinct upper halves of ``grams``, which take half the room.
+
+    Two sets have no more n-grams in common than upper halves, plus those that one of the sets loses to equal ones.
+    """
+    return F.array_distinct(F.transform(grams, _upper_half))
+
+
 def _columns(prefixes: DataFrame) -> DataFrame:
     """The prefix entries whose n-gram another row has too: ``gram``, ``key``, ``n``, its place ``at``, the column's first row.
 
     Frequent n-grams are few, so their first rows are found by a partial
     aggregation and broadcast. All others are in few rows each and are grouped
-    by a shuffle.
+    by a shuffle, for which ``n`` and ``at`` are packed into one number.
     """
     row = F.struct("key", "n", "at")
     often = prefixes.select(F.posexplode("often").alias("at", "gram"), "key", "n", F.size("rare").alias("before"))
@@ -129,9 +141,14 @@ def _columns(prefixes: DataFrame) -> DataFrame:
     heads = often.groupBy("gram").agg(F.min(row).alias("head"), F.count("*").alias("rows"))
     often = often.join(F.broadcast(heads), "gram")
     column = Window.partitionBy("gram")
-    rare = prefixes.select(F.posexplode("rare").alias("at", "gram"), "key", "n").select("gram", "key", "n", "at")
-    rare = rare.withColumn("head", F.min(row).over(column)).withColumn("rows", F.count("*").over(column))
-    return often.unionByName(rare).where("rows > 1").drop("rows")
+    rare = prefixes.select(F.posexplode("rare").alias("at", "gram"), "key", "n")
+    rare = rare.select("gram", "key", (F.shiftleft("n", 32) + F.col("at")).alias("packed"))
+    rare = rare.withColumn("head", F.min(F.struct("key", "packed")).over(column)).withColumn("rows", F.count("*").over(column))
+    unpacked = lambda packed: (F.shiftright(packed, 32).alias("n"), F.col(packed).bitwiseAND(2**32 - 1).cast("int").alias("at"))
+    rare = rare.where("rows > 1").select(
+        "gram", "key", *unpacked("packed"), F.struct("head.key", *unpacked("head.packed")).alias("head"), "rows"
+    )
+    return often.where("rows > 1").unionByName(rare).drop("rows")
 
 
 def _whole_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -149,10 +166,14 @@ def _whole_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, n_a, b, n_b) that are similar enough, as edges (a, b). ``own`` has each row's shared ``grams``."""
-    side = lambda s: own.select(F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("grams").alias(f"grams_{s}"))
+    short = own.select("key", "n", _short(F.col("grams")).alias("short"), F.size("grams").alias("size"))
+    side = lambda s: short.select(
+        F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("short").alias(f"grams_{s}"), F.col("size").alias(f"size_{s}")
+    )
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
     n_a, n_b = F.col("n_a"), F.col("n_b")
-    possible = overlap + F.greatest(_after_prefix(n_a), _after_prefix(n_b)) >= _needed(n_a, n_b)
+    most = overlap + F.col("size_a") - F.size("grams_a")
+    possible = most + F.greatest(_after_prefix(n_a), _after_prefix(n_b)) >= _needed(n_a, n_b)
     likely = pairs.join(side("a"), ["a", "n_a"]).join(side("b"), ["b", "n_b"]).where(possible)
     likely = stage(likely.select("a", "b").distinct(), "likely-pairs")
     sets = _whole_sets(docs, stage(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "likely-keys"))
@@ -165,10 +186,11 @@ def _links(pairs: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
 def _mixed_columns(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """The entries of columns whose rows are in different groups, with their ``component`` and the column's ``main`` one.
 
-    The n-grams of one shared passage have columns with the same rows. They are taken as one.
+    A column is named by the upper half of its n-gram; n-grams with equal halves share one. The n-grams of one
+    shared passage have columns with the same rows. They are taken as one.
     """
     grouped = join_small_or_shuffled(entries, groups.withColumnRenamed("node", "key"), "key", "left")
-    grouped = grouped.select("gram", "key", "n", F.coalesce("component", "key").alias("component"))
+    grouped = grouped.select(_upper_half(F.col("gram")).alias("gram"), "key", "n", F.coalesce("component", "key").alias("component"))
     # Sums of 32 bits each, so that they neither overflow nor cancel where a key comes twice.
     sums = [f"keys_{i}" for i in range(3)]
     hashes = [F.sum(F.shiftright(F.xxhash64("key", "n", F.lit(i)), 32)).alias(s) for i, s in enumerate(sums)]
@@ -185,8 +207,11 @@ def _unresolved_links(entries: DataFrame, own: DataFrame, groups: DataFrame, doc
     """Edges (a, b) that connect all similar rows which ``groups`` has in different groups."""
     rows = _mixed_columns(entries, groups)
     multiplied = rows.groupBy("key", "n").agg(F.collect_set("gram").alias("first"))
+    # A row goes to many blocks, so it takes only halves along, and how many n-grams equal halves hide.
+    short = own.select("key", "n", _short(F.col("grams")).alias("grams"), F.size("grams").alias("size"))
     ordered = F.concat("first", F.array_except("grams", "first")).alias("grams")
-    grams = own.join(multiplied, ["key", "n"]).select("key", "n", ordered, F.size("first").alias("n_first"))
+    hidden = (F.col("size") - F.size("grams")).alias("hidden")
+    grams = short.join(multiplied, ["key", "n"]).select("key", "n", ordered, F.size("first").alias("n_first"), hidden)
 
     outside, yes, no = F.col("component") != F.col("main"), F.lit(True), F.lit(False)
     place = lambda df, i, j, left, right: df.select(
@@ -202,7 +227,7 @@ def _unresolved_links(entries: DataFrame, own: DataFrame, groups: DataFrame, doc
     placed = placed.unionByName(place(large, F.col("other"), F.col("block"), no, yes))
 
     by_block = lambda df: df.repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "key")
-    schema = "gram long, i int, j int, left boolean, right boolean, key long, component long"
+    schema = "gram int, i int, j int, left boolean, right boolean, key long, component long"
     possible = by_block(placed.join(grams, ["key", "n"])).mapInArrow(lambda b: _each_block(b, _possible_rows), schema)
     possible = stage(possible, "possible-rows")
     sets = _whole_sets(docs, stage(possible.select("key").distinct(), "possible-keys"))
@@ -282,7 +307,8 @@ def _possible_rows(rows: pa.Table, flat: np.ndarray, bounds: np.ndarray) -> pa.T
     needed = -(-PERCENT * (n_a + n_b) // (100 + PERCENT))
     fits &= 100 * np.minimum(n_a, n_b) >= PERCENT * np.maximum(n_a, n_b)
     fits &= _overlaps(column, bounds, 0, own, left, right) == 0
-    fits &= _overlaps(column, bounds, own, len(grams), left, right) + np.maximum(after(n_a), after(n_b)) >= needed
+    most = _overlaps(column, bounds, own, len(grams), left, right) + rows.column("hidden").to_numpy()[left][:, None]
+    fits &= most + np.maximum(after(n_a), after(n_b)) >= needed
     sides = np.zeros((2, len(rows)), bool)
     sides[0, left], sides[1, right] = fits.any(axis=1), fits.any(axis=0)
     rows = rows.select(["gram", "i", "j", "left", "right", "key", "component"])

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from clinigrid.llm import ngram_join
@@ -87,3 +88,27 @@ def test_links_listed_for_near_copies_grow_with_their_number(spark, monkeypatch)
     groups = group_similar(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == _groups(rows)
     assert max(listed) < 10 * len(rows)
+
+
+def test_blocks_get_half_of_each_ngram_and_lose_no_pair(spark, monkeypatch):
+    rng = random.Random(7)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    docs = spark.createDataFrame([(i, words(30)) for i in range(4)], "doc_id long, text string")
+    sent, plain = [], type(docs).mapInArrow
+
+    def map_in_arrow(df, *args, **kwargs):
+        sent.append(dict(df.dtypes))
+        return plain(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_in_arrow)
+    group_similar(docs).collect()
+    compared = [types["grams"] for types in sent if "n" in types and "grams" in types]
+    assert compared == ["array<int>"]
+
+    # Two sets of 20 that share all six n-grams of their prefixes; the upper halves of five are equal.
+    rows = pa.table({
+        "gram": [9, 9], "i": [0, 0], "j": [0, 0], "left": [True, False], "right": [True, True], "key": [1, 2],
+        "component": [1, 2], "n": [20, 20], "n_first": [1, 1], "hidden": [4, 4],
+    })
+    found = ngram_join._possible_rows(rows, np.array([9, 3, 9, 3], np.int32), np.array([0, 2, 4]))
+    assert found.column("key").to_pylist() == [1, 2]
